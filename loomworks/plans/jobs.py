@@ -139,3 +139,260 @@ def report_monthly_favourites(spark: SparkSession, source_dir: str) -> DataFrame
         "top_product_category",
         F.col("top_craftsman_id").cast("string").alias("top_craftsman"),
     )
+
+
+# -------------------------------------------------------------------------- load scenarios
+
+
+def reload_warehouse_unchanged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the same sources a second time: nothing may be inserted, changed or restamped."""
+    from functools import reduce
+
+    from loomworks.plans.quality import table_changes
+    from loomworks.plans.warehouse import WAREHOUSE_TABLES, load_batch
+
+    first = sc.first_load(spark, source_dir)
+    store = first.store.fork(workspace(spark, "warehouse-reload"))
+    second = load_batch(store, first.result.staging, sc.SECOND_RUN).warehouse
+    parts = [
+        table_changes(first.warehouse.table(n), second.table(n), sc.SECOND_RUN).select(
+            F.lit(n).alias("table_name"), "row_count", "restamped", "changed"
+        )
+        for n in WAREHOUSE_TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_warehouse_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A load stopped after two of four tables, then rerun: the result equals one clean load."""
+    from loomworks.plans.warehouse import StoppedRun, load_batch, read_warehouse
+
+    configure(spark)
+    store = TableStore(spark, workspace(spark, "warehouse-restart"))
+    records = conformed_records(read_sources(spark, source_dir), LAYOUTS)
+    try:
+        load_batch(store, records, sc.FIRST_RUN, stop_after="d_product")
+    except StoppedRun:
+        pass
+    if store.latest() is not None:
+        raise RuntimeError("a stopped load must not publish")
+    load_batch(store, records, sc.FIRST_RUN)
+    return read_warehouse(store).f_order
+
+
+def load_warehouse_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A first load that refuses conflicting input and reports every conflicting key."""
+    from loomworks.plans.quality import strict_conflicts
+    from loomworks.plans.warehouse import empty_warehouse, load_batch, merge_dimension, Warehouse
+    from loomworks.schemas import DIMENSIONS
+
+    configure(spark)
+    store = TableStore(spark, workspace(spark, "warehouse-strict"))
+    records = conformed_records(read_sources(spark, source_dir), LAYOUTS).checkpoint(eager=True)
+    empty = empty_warehouse(spark)
+    dims = {
+        d.name: merge_dimension(empty.dimension(d), records, d, sc.FIRST_RUN).checkpoint(eager=True)
+        for d in DIMENSIONS
+    }
+    conflicts = strict_conflicts(records, Warehouse(**dims, f_order=empty.f_order)).checkpoint(eager=True)
+    if conflicts.isEmpty():
+        load_batch(store, records, sc.FIRST_RUN)
+    return conflicts
+
+
+def dimension_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    from loomworks.plans.quality import dimension_changes as changes
+
+    tb = sc.two_batch_load(spark, source_dir)
+    return changes(sc.batch_warehouse(tb, 1), sc.batch_warehouse(tb, 2))
+
+
+def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    from loomworks.plans.warehouse import warehouse_checks
+
+    return warehouse_checks(sc.first_load(spark, source_dir).warehouse)
+
+
+# ---------------------------------------------------------------------------- source audits
+
+
+def _src(spark, source_dir):
+    configure(spark)
+    return read_sources(spark, source_dir)
+
+
+def _records(spark, source_dir):
+    return sc.first_load(spark, source_dir).result.staging
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from loomworks.plans import quality
+
+    return quality.source_profile(_src(spark, source_dir))
+
+
+def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    from loomworks.plans import quality
+
+    return quality.missing_partners(_src(spark, source_dir))
+
+
+def source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from loomworks.plans import quality
+
+    return quality.source_conflicts(_records(spark, source_dir))
+
+
+def repriced_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    from loomworks.plans import quality
+
+    return quality.repriced_products(_records(spark, source_dir))
+
+
+def cross_source_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from loomworks.plans import quality
+
+    return quality.cross_source_customers(_src(spark, source_dir), _records(spark, source_dir))
+
+
+def near_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from loomworks.plans import quality
+
+    return quality.near_duplicate_customers(_records(spark, source_dir))
+
+
+def status_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from loomworks.plans import quality
+
+    return quality.status_profile(_records(spark, source_dir))
+
+
+def completion_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    from loomworks.plans import quality
+
+    return quality.completion_anomalies(sc.first_load(spark, source_dir).warehouse.f_order)
+
+
+def fact_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from loomworks.plans import quality
+
+    first = sc.first_load(spark, source_dir)
+    return quality.fact_key_conflicts(first.result.staging, first.warehouse)
+
+
+# -------------------------------------------------------------------------------- analytics
+
+
+def _wh(spark, source_dir):
+    return sc.first_load(spark, source_dir).warehouse
+
+
+def _analytic(name):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        from loomworks.plans import analytics
+
+        return getattr(analytics, name)(_wh(spark, source_dir))
+
+    job.__name__ = name
+    return job
+
+
+def fact_order_enriched(spark, source_dir):
+    """Each fact with its product, craftsman and customer, for analysts and exports."""
+    return _analytic("fact_order_enriched")(spark, source_dir)
+
+
+def customer_lifetime_totals(spark, source_dir):
+    return _analytic("customer_lifetime_totals")(spark, source_dir)
+
+
+def craftsman_monthly_report(spark, source_dir):
+    return _analytic("craftsman_monthly_report")(spark, source_dir)
+
+
+def category_monthly_sales(spark, source_dir):
+    return _analytic("category_monthly_sales")(spark, source_dir)
+
+
+def platform_revenue_monthly(spark, source_dir):
+    return _analytic("platform_revenue_monthly")(spark, source_dir)
+
+
+def order_status_funnel(spark, source_dir):
+    return _analytic("order_status_funnel")(spark, source_dir)
+
+
+def customer_cohort_retention(spark, source_dir):
+    return _analytic("customer_cohort_retention")(spark, source_dir)
+
+
+def customer_rfm(spark, source_dir):
+    return _analytic("customer_rfm")(spark, source_dir)
+
+
+def category_affinity(spark, source_dir):
+    return _analytic("category_affinity")(spark, source_dir)
+
+
+def top_customers_by_month(spark, source_dir):
+    return _analytic("top_customers_by_month")(spark, source_dir)
+
+
+def top_craftsmen_by_revenue(spark, source_dir):
+    return _analytic("top_craftsmen_by_revenue")(spark, source_dir)
+
+
+def craftsman_completion_times(spark, source_dir):
+    return _analytic("craftsman_completion_times")(spark, source_dir)
+
+
+def category_pairs_copurchase(spark, source_dir):
+    return _analytic("category_pairs_copurchase")(spark, source_dir)
+
+
+def repeat_purchase_intervals(spark, source_dir):
+    return _analytic("repeat_purchase_intervals")(spark, source_dir)
+
+
+def customer_first_orders(spark, source_dir):
+    return _analytic("customer_first_orders")(spark, source_dir)
+
+
+def monthly_new_vs_returning(spark, source_dir):
+    return _analytic("monthly_new_vs_returning")(spark, source_dir)
+
+
+def craftsman_customer_concentration(spark, source_dir):
+    return _analytic("craftsman_customer_concentration")(spark, source_dir)
+
+
+def top_products_by_category(spark, source_dir):
+    return _analytic("top_products_by_category")(spark, source_dir)
+
+
+def daily_orders(spark, source_dir):
+    return _analytic("daily_orders")(spark, source_dir)
+
+
+def approx_distinct_customers_monthly(spark, source_dir):
+    return _analytic("approx_distinct_customers_monthly")(spark, source_dir)
+
+
+def approx_completion_quantiles(spark, source_dir):
+    return _analytic("approx_completion_quantiles")(spark, source_dir)
+
+
+def approx_top_products(spark, source_dir):
+    return _analytic("approx_top_products")(spark, source_dir)
+
+
+def sample_orders_by_month(spark, source_dir):
+    """A reproducible 1% sample of enriched facts (fraction 0.01, seed 17)."""
+    return _analytic("sample_orders_by_month")(spark, source_dir)
+
+
+def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    from loomworks.plans import analytics
+
+    state = rpt.report_store_state(sc.built_report(spark, source_dir))
+    return analytics.report_reconciliation(_wh(spark, source_dir), state.report, state.quarantine)
