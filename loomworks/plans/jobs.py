@@ -396,3 +396,78 @@ def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
     state = rpt.report_store_state(sc.built_report(spark, source_dir))
     return analytics.report_reconciliation(_wh(spark, source_dir), state.report, state.quarantine)
+
+
+# -------------------------------------------------------------------------------- streaming
+
+
+def _streams(spark, source_dir, layouts=LAYOUTS):
+    from loomworks.streaming import sources as ss
+
+    configure(spark)
+    statics = read_sources(spark, source_dir)
+    return ss.record_stream(ss.export_folder_streams(spark, source_dir, layouts), statics)
+
+
+def stream_dedup_wide_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The old site's export streamed in, each distinct row emitted once."""
+    from loomworks.streaming import jobs as sj
+    from loomworks.streaming.sources import table_stream
+
+    configure(spark)
+    ws = workspace(spark, "stream-dedup")
+    stream = table_stream(spark, source_dir, "wide_orders", file_glob="wide_orders.parquet")
+    return sj.dedup_stream(stream, f"{ws}/out", f"{ws}/checkpoint")
+
+
+def stream_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running counts of distinct records per month and raw status over the order streams."""
+    from loomworks.streaming import jobs as sj
+
+    ws = workspace(spark, "stream-status")
+    agg = sj.status_counts(_streams(spark, source_dir))
+    return sj.running_aggregate(agg, TableStore(spark, f"{ws}/store"), "status_counts", f"{ws}/checkpoint")
+
+
+def stream_customer_first_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and latest order date per customer key, revised as late rows stream in."""
+    from loomworks.streaming import jobs as sj
+
+    ws = workspace(spark, "stream-first-dates")
+    agg = sj.customer_first_dates(_streams(spark, source_dir))
+    return sj.running_aggregate(agg, TableStore(spark, f"{ws}/store"), "first_dates", f"{ws}/checkpoint")
+
+
+def stream_orders_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continuous warehouse load from the four order streams; facts by natural key."""
+    import datetime as dt
+
+    from loomworks.streaming import jobs as sj
+
+    ws = workspace(spark, "stream-load")
+    store = TableStore(spark, f"{ws}/warehouse")
+    records = _streams(spark, source_dir)
+    sj.load_stream(records, store, f"{ws}/checkpoint", clock=lambda e: sc.FIRST_RUN + dt.timedelta(seconds=e))
+    return sj.facts_by_natural_key(store)
+
+
+def stream_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Old site loaded and reported; the bought site's orders then stream in, each micro-batch
+    upserted into the warehouse and refreshed into the report."""
+    import datetime as dt
+
+    from loomworks.streaming import jobs as sj
+
+    tb = sc.two_batch_load(spark, source_dir)
+    ws = workspace(spark, "stream-refresh")
+    warehouse = tb.store.fork(f"{ws}/warehouse", upto=tb.batch1.seq)
+    report = sc.report_after_batch1(spark, source_dir).fork(f"{ws}/report")
+    records = _streams(spark, source_dir, ["external"])
+    sj.load_stream(
+        records,
+        warehouse,
+        f"{ws}/checkpoint",
+        clock=lambda e: sc.SECOND_RUN + dt.timedelta(seconds=e),
+        report=report,
+    )
+    return rpt.report_store_state(report).report

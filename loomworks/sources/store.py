@@ -80,15 +80,23 @@ class TableStore:
         )
         return seq
 
-    def fork(self, root: str) -> "TableStore":
+    def fork(self, root: str, upto: int | None = None) -> "TableStore":
         """A new store at ``root`` whose history starts as a copy of this one's commit log.
 
-        Versions are immutable, so the fork shares their folders; only the small log is copied.
+        Versions are immutable, so the fork shares their folders; only the small log is copied,
+        up to and including commit ``upto`` when given.
         """
         other = TableStore(self.spark, root)
-        self.commits().coalesce(1).write.mode("errorifexists").parquet(other.commits_path)
+        log = self.commits()
+        if upto is not None:
+            log = log.where(F.col("seq") <= upto)
+        log.coalesce(1).write.mode("errorifexists").parquet(other.commits_path)
         return other
 
+    def has_epoch(self, epoch: int) -> bool:
+        """Whether a micro-batch with this id was already published (replays are skipped)."""
+        return not self.commits().where(F.col("epoch") == epoch).isEmpty()
+
     def read(self, name: str, schema: T.StructType, version: str | None = None) -> DataFrame:
         """A table of ``version`` (default: the latest commit); empty if nothing is published."""
         if version is None:
