@@ -471,3 +471,59 @@ def stream_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         report=report,
     )
     return rpt.report_store_state(report).report
+
+
+# ---------------------------------------------------------------------------------- graphs
+
+
+def resolve_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source customers of all layouts linked into persons (connected components)."""
+    from loomworks.plans import identity
+
+    persons, _ = identity.resolve_identities(_src(spark, source_dir))
+    return persons
+
+
+def person_customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly customer report keyed by resolved person."""
+    from loomworks.plans import identity
+
+    return identity.person_customer_report(_src(spark, source_dir), _wh(spark, source_dir))
+
+
+def product_popularity_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of products in the customer-product purchase graph."""
+    from loomworks.plans import identity
+
+    return identity.product_popularity_rank(_wh(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------------- models
+
+
+def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score of each customer ordering in the quarter after 2023-07-01."""
+    from loomworks.plans import models
+
+    return models.purchase_propensity(_wh(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Marketing segments from spend, frequency, recency and category mix."""
+    from loomworks.plans import models
+
+    return models.customer_segments(_wh(spark, source_dir))
+
+
+def category_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories each customer has not bought yet, ranked for personalised offers."""
+    from loomworks.plans import models
+
+    return models.category_recommendations(_wh(spark, source_dir))
+
+
+def completion_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted completion days of open orders."""
+    from loomworks.plans import models
+
+    return models.completion_time_model(_wh(spark, source_dir))
