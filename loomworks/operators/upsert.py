@@ -27,6 +27,7 @@ def upsert(
     combine: str = "replace",
     insert: bool = True,
     id_order: list | None = None,
+    target_empty: bool = False,
 ) -> DataFrame:
     """Return the next version of ``target`` after merging ``source`` into it.
 
@@ -37,6 +38,7 @@ def upsert(
     changed, compared null-safely (``restamp='changed'``), or whenever it is matched
     (``restamp='always'``). Unmatched source rows are inserted (unless ``insert=False``) with ids
     after the current maximum in ``id_order`` (default: ``key``) order. Unmatched target rows stay.
+    ``target_empty=True`` states that ``target`` has no rows (a first load), which skips the join.
     """
     if restamp not in ("changed", "always"):
         raise ValueError("restamp must be 'changed' or 'always'")
@@ -70,14 +72,18 @@ def upsert(
     existing = joined.select(*[out[c].alias(c) for c in columns])
     if not insert:
         return existing
+    if target_empty:
+        existing = None
 
     # New keys: an anti-join that reads only the target's key columns.
-    fresh = source.select(*key, *update).join(target.select(*key), key, "left_anti")
+    fresh = source.select(*key, *update)
+    if not target_empty:
+        fresh = fresh.join(target.select(*key), key, "left_anti")
     if stamp_col and stamp_col in columns:
         fresh = fresh.withColumn(stamp_col, stamp_load_time(run_ts))
     if id_col:
         fresh = assign_surrogate_keys(
-            fresh, id_col, id_order or key, start_after=max_id(target, id_col)
+            fresh, id_col, id_order or key, start_after=0 if target_empty else max_id(target, id_col)
         )
     missing = [c for c in columns if c not in fresh.columns]
     fresh = fresh.select(
@@ -86,7 +92,7 @@ def upsert(
             for c in columns
         ]
     )
-    return existing.unionByName(fresh)
+    return fresh if existing is None else existing.unionByName(fresh)
 
 
 def _all(*conds: Column) -> Column:

@@ -126,7 +126,13 @@ def fact_rows(records: DataFrame, wh: Warehouse) -> DataFrame:
 
 
 def merge_dimension(
-    current: DataFrame, records: DataFrame, dim: Dimension, run_ts, restamp="changed", combine="replace"
+    current: DataFrame,
+    records: DataFrame,
+    dim: Dimension,
+    run_ts,
+    restamp="changed",
+    combine="replace",
+    target_empty: bool = False,
 ) -> DataFrame:
     return upsert(
         current,
@@ -137,11 +143,17 @@ def merge_dimension(
         run_ts=run_ts,
         restamp=restamp,
         combine=combine,
+        target_empty=target_empty,
     ).select(*dim.schema.fieldNames())
 
 
 def merge_facts(
-    current: DataFrame, facts: DataFrame, run_ts, restamp="changed", combine="replace"
+    current: DataFrame,
+    facts: DataFrame,
+    run_ts,
+    restamp="changed",
+    combine="replace",
+    target_empty: bool = False,
 ) -> DataFrame:
     return upsert(
         current,
@@ -152,6 +164,7 @@ def merge_facts(
         run_ts=run_ts,
         restamp=restamp,
         combine=combine,
+        target_empty=target_empty,
     ).select(*FACT.fieldNames())
 
 
@@ -226,9 +239,9 @@ def load_batch(
     so readers see either the previous warehouse or the new one. ``stop_after`` names a table after
     which the run stops without publishing (used to exercise restarts).
     """
-    spark = records.sparkSession
+    published = store.latest() is not None
     current = read_warehouse(store)
-    last = latest_stamp(current)
+    last = latest_stamp(current) if published else None
     if last is not None and run_ts <= last:
         raise LoadRejected(f"run_ts {run_ts} is not later than the warehouse's latest stamp {last}")
     version = store.new_version()
@@ -237,14 +250,18 @@ def load_batch(
 
     written = {}
     for dim in DIMENSIONS:
-        nxt = merge_dimension(current.dimension(dim), staging, dim, run_ts, restamp, combine)
+        nxt = merge_dimension(
+            current.dimension(dim), staging, dim, run_ts, restamp, combine, target_empty=not published
+        )
         written[dim.name] = store.write(version, dim.name, nxt)
         if stop_after == dim.name:
             raise _Stopped(dim.name)
     dims = Warehouse(**written, f_order=current.f_order)
     facts = fact_rows(staging, dims)
     written["f_order"] = store.write(
-        version, "f_order", merge_facts(current.f_order, facts, run_ts, restamp, combine)
+        version,
+        "f_order",
+        merge_facts(current.f_order, facts, run_ts, restamp, combine, target_empty=not published),
     )
     wh = Warehouse(**written)
     bad = violated_checks(warehouse_checks(wh))
