@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from loomworks.operators.lineage import checkpointed
 
 
 def star_edges(members: DataFrame, group: list[str], node: str = "node") -> DataFrame:
@@ -37,8 +38,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     adopts its label's label), which halves path lengths; it stops when no label changes.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    both = checkpointed(both.distinct())
+    labels = checkpointed(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         via_edges = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
@@ -47,9 +48,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
         )
         parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
+        jumped = checkpointed(step.join(parent, "label", "left").select(
             "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint(eager=True)
+        ))
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         )
@@ -64,7 +65,7 @@ def undirected_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    check_every: int = 10,
+    check_every: int = 5,
     max_iter: int = 2000,
 ) -> DataFrame:
     """Stationary PageRank ``(node, rank)`` of an undirected weighted graph; ranks sum to 1.
@@ -74,9 +75,13 @@ def undirected_pagerank(
     ``1 - damping``; an isolated node always teleports. Iteration stops once the ranks change by
     less than ``tol`` in total (L1 norm).
 
-    In an undirected graph the nodes without out-edges are exactly the isolated ones, and they all
-    hold the same rank, which follows a scalar recurrence. So the mass they hand out is tracked on
-    the driver as one number per step and enters the plan as a literal.
+    The fixed point is that of the usual power iteration, reached with Chebyshev semi-iteration:
+    a random walk on an undirected graph has a real spectrum, so the iteration matrix's eigenvalues
+    lie in [-damping, damping], and the Chebyshev recurrence contracts the error by about
+    ``damping / (1 + sqrt(1 - damping**2))`` per step (0.56 instead of 0.85), a third of the steps.
+
+    The nodes without out-edges are exactly the isolated ones; they all hold the same rank, which
+    follows a scalar recurrence, so the mass they hand out enters each step as a literal.
     """
     spark = nodes.sparkSession
     n = nodes.count()
@@ -87,48 +92,43 @@ def undirected_pagerank(
     )
     both = both.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out_w = both.groupBy("src").agg(F.sum("weight").alias("w_out"))
-    trans = both.join(out_w, "src").select(
+    trans = checkpointed(both.join(out_w, "src").select(
         "src", "dst", (F.col("weight") / F.col("w_out")).alias("p")
-    ).checkpoint(eager=True)
-    linked = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    state = nodes.select("node").join(linked, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
-    ).checkpoint(eager=True)
-    isolated = state.where(~F.col("has_out")).count()
-    iso_rank = 1.0 / n
-
-    def step(s: DataFrame, dangling_share: float) -> DataFrame:
+    ))
+    linked = out_w.select("src").withColumnRenamed("src", "node").distinct()
+    isolated = n - linked.count()
+    start = 1.0 / n
+    state = checkpointed(nodes.select("node", F.lit(start).alias("rank"), F.lit(start).alias("prev")))
+    iso, iso_prev = start, start
+    base = (1.0 - damping) / n
+    rho2 = damping * damping
+    omega = 1.0
+    steps = 0
+
+    def step(s: DataFrame, w: float, dangling_share: float) -> DataFrame:
         contrib = trans.join(s.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        return s.select("node", "has_out").join(contrib, "node", "left").select(
+        plain = F.lit(base + dangling_share) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
+        return s.join(contrib, "node", "left").select(
             "node",
-            "has_out",
-            (
-                F.lit((1.0 - damping) / n + dangling_share)
-                + F.lit(damping) * F.coalesce("c", F.lit(0.0))
-            ).alias("rank"),
+            (F.lit(w) * (plain - F.col("prev")) + F.col("prev")).alias("rank"),
+            F.col("rank").alias("prev"),
         )
 
     def advance(s: DataFrame) -> DataFrame:
-        nonlocal iso_rank
-        share = damping * isolated * iso_rank / n
-        iso_rank = (1.0 - damping) / n + share
-        return step(s, share)
-
-    done = 0
-    while done < max_iter:
-        for _ in range(check_every - 1):
+        nonlocal iso, iso_prev, omega, steps
+        omega = 1.0 if steps == 0 else (1.0 / (1.0 - rho2 / 2.0) if steps == 1 else 1.0 / (1.0 - rho2 * omega / 4.0))
+        share = damping * isolated * iso / n
+        iso, iso_prev = omega * (base + share - iso_prev) + iso_prev, iso
+        steps += 1
+        return step(s, omega, share)
+
+    while steps < max_iter:
+        for _ in range(check_every):
             state = advance(state)
-        prev = state.checkpoint(eager=True)
-        state = advance(prev).checkpoint(eager=True)
-        done += check_every
-        delta = (
-            state.select("node", F.col("rank").alias("r1"))
-            .join(prev.select("node", F.col("rank").alias("r0")), "node")
-            .agg(F.sum(F.abs(F.col("r1") - F.col("r0"))))
-            .collect()[0][0]
-        )
+        state = checkpointed(state)
+        delta = state.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).collect()[0][0]
         if delta < tol:
             break
     return state.select("node", "rank")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from loomworks.operators.lineage import checkpointed
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -27,7 +28,7 @@ def assign_surrogate_keys(
     """
     n = partitions or _shuffle_partitions(rows)
     cols: list[Column] = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = rows.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    ranged = checkpointed(rows.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
     indexed = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

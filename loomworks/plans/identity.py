@@ -18,6 +18,7 @@ from loomworks.operators.keys import assign_surrogate_keys
 from loomworks.plans.report import STATUS_COLUMNS, metric_columns, priced_facts
 from loomworks.plans.warehouse import Warehouse
 from loomworks.sources.tables import SourceTables
+from loomworks.operators.lineage import checkpointed
 
 PERSON_COLUMNS = ["customer_id", "customer_name", "customer_birthday", "customer_email"]
 
@@ -39,7 +40,7 @@ def resolve_identities(src: SourceTables) -> tuple[DataFrame, DataFrame]:
     numbered = assign_surrogate_keys(
         versions.select("layout", "customer_id").distinct(), "node", ["layout", "customer_id"]
     )
-    keyed = versions.join(numbered, ["layout", "customer_id"]).select(
+    keyed = checkpointed(versions.join(numbered, ["layout", "customer_id"]).select(
         "node",
         "layout",
         "customer_id",
@@ -48,7 +49,7 @@ def resolve_identities(src: SourceTables) -> tuple[DataFrame, DataFrame]:
         normal_form("customer_email").alias("n_email"),
         normal_form("customer_name").alias("n_name"),
         "customer_birthday",
-    ).checkpoint(eager=True)
+    ))
     edges = star_edges(keyed, ["n_email"]).unionByName(
         star_edges(keyed, ["n_name", "customer_birthday"])
     )

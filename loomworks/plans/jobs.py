@@ -17,6 +17,7 @@ from loomworks.session import configure, workspace
 from loomworks.sources.layouts import LAYOUTS, conformed_records
 from loomworks.sources.store import TableStore
 from loomworks.sources.tables import read_sources
+from loomworks.operators.lineage import checkpointed
 
 
 # ----------------------------------------------------------------------------------- loading
@@ -188,13 +189,13 @@ def load_warehouse_strict(spark: SparkSession, source_dir: str) -> DataFrame:
 
     configure(spark)
     store = TableStore(spark, workspace(spark, "warehouse-strict"))
-    records = conformed_records(read_sources(spark, source_dir), LAYOUTS).checkpoint(eager=True)
+    records = checkpointed(conformed_records(read_sources(spark, source_dir), LAYOUTS))
     empty = empty_warehouse(spark)
     dims = {
-        d.name: merge_dimension(empty.dimension(d), records, d, sc.FIRST_RUN).checkpoint(eager=True)
+        d.name: checkpointed(merge_dimension(empty.dimension(d), records, d, sc.FIRST_RUN))
         for d in DIMENSIONS
     }
-    conflicts = strict_conflicts(records, Warehouse(**dims, f_order=empty.f_order)).checkpoint(eager=True)
+    conflicts = checkpointed(strict_conflicts(records, Warehouse(**dims, f_order=empty.f_order)))
     if conflicts.isEmpty():
         load_batch(store, records, sc.FIRST_RUN)
     return conflicts

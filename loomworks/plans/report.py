@@ -37,6 +37,7 @@ from loomworks.schemas import (
     STAMP,
 )
 from loomworks.sources.store import TableStore
+from loomworks.operators.lineage import checkpointed
 
 # A report never looks further back than this when nothing was logged yet.
 FLOOR_MARK = dt.datetime(1900, 1, 1)
@@ -316,14 +317,14 @@ def refresh_report(
     version = store.new_version()
     if full:
         rows = report_rows(wh.f_order, wh.d_customer, wh.d_product, scope)
-        rows = rows.checkpoint(eager=True)
+        rows = checkpointed(rows)
         valid, held = split_quarantine(rows)
         report = number_report(valid)
         quarantine = held
     else:
-        affected = affected.checkpoint(eager=True)
+        affected = checkpointed(affected)
         facts = wh.f_order.join(affected, "customer_id", "left_semi")
-        rows = report_rows(facts, wh.d_customer, wh.d_product, scope).checkpoint(eager=True)
+        rows = checkpointed(report_rows(facts, wh.d_customer, wh.d_product, scope))
         valid, held = split_quarantine(rows)
         merged = upsert(
             state.report,
