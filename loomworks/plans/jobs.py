@@ -528,3 +528,9 @@ def completion_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from loomworks.plans import models
 
     return models.completion_time_model(_wh(spark, source_dir))
+
+
+def report_refresh_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit of the batch-2 refresh: report rows inserted, removed or changed, per column."""
+    before = sc.batch1_report_state(spark, source_dir).report
+    return rpt.report_changes(before, refresh_report_incremental(spark, source_dir))

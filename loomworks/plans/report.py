@@ -375,3 +375,44 @@ def _log(store: TableStore, version: str | None, mark: dt.datetime, epoch: int |
 def build_report(wh: Warehouse, store: TableStore, scope: str = "customer") -> RefreshResult:
     """Full build into an empty report store (a first refresh)."""
     return refresh_report(wh, store, scope)
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a refresh did to the report: inserted rows, removed rows, and changed values.
+
+    One row per inserted or removed customer-month (``column_name`` NULL) and one per changed
+    column of an updated customer-month, with old and new values as text (NULLs kept).
+    """
+    key = REPORT_KEY
+    values = [c for c in REPORT_VALUE_COLUMNS if c not in key]
+    old = before.select(*key, *[F.col(c).alias(f"o_{c}") for c in values], F.lit(True).alias("_old"))
+    new = after.select(*key, *[F.col(c).alias(f"n_{c}") for c in values], F.lit(True).alias("_new"))
+    j = old.join(new, key, "full_outer")
+    changes = F.array_compact(
+        F.array(
+            *[
+                F.when(
+                    F.col("_old").isNotNull()
+                    & F.col("_new").isNotNull()
+                    & ~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}")),
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.col(f"o_{c}").cast("string").alias("old_value"),
+                        F.col(f"n_{c}").cast("string").alias("new_value"),
+                    ),
+                )
+                for c in values
+            ]
+        )
+    )
+    updated = j.where(F.col("_old").isNotNull() & F.col("_new").isNotNull()).select(
+        *key, F.explode(changes).alias("c")
+    ).select(*key, F.lit("updated").alias("change"), "c.column_name", "c.old_value", "c.new_value")
+    none = F.lit(None).cast("string")
+    inserted = j.where(F.col("_old").isNull()).select(
+        *key, F.lit("inserted").alias("change"), none.alias("column_name"), none.alias("old_value"), none.alias("new_value")
+    )
+    removed = j.where(F.col("_new").isNull()).select(
+        *key, F.lit("removed").alias("change"), none.alias("column_name"), none.alias("old_value"), none.alias("new_value")
+    )
+    return updated.unionByName(inserted).unionByName(removed)

@@ -180,3 +180,18 @@ def test_near_duplicates_are_closed_under_the_normal_form(spark, sf001):
     out = jobs.near_duplicate_customers(spark, sf001).collect()
     assert all(r["n_keys"] >= 2 and len(r["names"]) >= 1 for r in out)
     assert len({(r["norm_name"], r["norm_email"]) for r in out}) == len(out)
+
+
+def test_refresh_changes_explain_the_difference(spark, sf001):
+    from loomworks.schemas import REPORT_KEY
+
+    changes = jobs.report_refresh_changes(spark, sf001)
+    before = sc.batch1_report_state(spark, sf001).report
+    after = jobs.refresh_report_incremental(spark, sf001)
+    inserted = changes.where("change = 'inserted'").select(*REPORT_KEY)
+    assert inserted.count() == after.select(*REPORT_KEY).exceptAll(before.select(*REPORT_KEY)).count()
+    updated = changes.where("change = 'updated'").select(*REPORT_KEY).distinct()
+    both = after.join(before.select(*REPORT_KEY), REPORT_KEY).select(*REPORT_VALUE_COLUMNS)
+    differing = both.exceptAll(before.select(*REPORT_VALUE_COLUMNS)).select(*REPORT_KEY)
+    assert updated.count() == differing.count()
+    assert changes.where("change = 'updated' and column_name = 'customer_id'").count() == 0
