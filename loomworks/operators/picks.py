@@ -16,13 +16,17 @@ def pick_greatest(df: DataFrame, key: list[str], values: list[str]) -> DataFrame
     return g.select(*key, *[F.col("_g")[v].alias(v) for v in values])
 
 
-def top_value(df: DataFrame, group: list[str], value: str, out: str | None = None) -> DataFrame:
+def top_value(
+    df: DataFrame, group: list[str], value: str, out: str | None = None, weight: str | None = None
+) -> DataFrame:
     """Most frequent ``value`` per ``group``; NULL counts as a value; ties go to the smallest, NULL last.
 
     Counting first and taking a minimum over (-count, is-null, value) needs no window and no sort
-    of the raw rows: both steps are aggregates that combine map-side.
+    of the raw rows: both steps are aggregates that combine map-side. With ``weight``, each row
+    counts that many times (for rows that are already counts).
     """
-    counts = df.groupBy(*group, value).count()
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.groupBy(*group, value).agg(n.alias("count"))
     best = counts.groupBy(*group).agg(
         F.min(
             F.struct(
@@ -47,3 +51,15 @@ def top_n_per_group(
 
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def top_n(df: DataFrame, order: list, n: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``n`` rows overall by ``order``, numbered 1..n.
+
+    ``orderBy().limit(n)`` is planned as a bounded top-n: each task keeps its best ``n`` rows and
+    only those meet in the final step. The numbering then runs over those ``n`` rows alone.
+    """
+    from pyspark.sql import Window
+
+    best = df.orderBy(*order).limit(n)
+    return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))

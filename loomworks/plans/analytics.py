@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomworks.functions import days_between, fee_of, month_label, round_half_up
-from loomworks.operators.picks import top_n_per_group, top_value
+from loomworks.operators.picks import top_n, top_n_per_group, top_value
 from loomworks.plans.report import metric_columns, priced_facts
 from loomworks.plans.warehouse import Warehouse
 
@@ -161,7 +161,10 @@ def _first_periods(priced: DataFrame) -> DataFrame:
 
 
 def customer_cohort_retention(wh: Warehouse) -> DataFrame:
-    active = _priced(wh).select("customer_id", "report_period").distinct()
+    """Cohorts by first month; needs no product data, so it reads the fact alone."""
+    active = wh.f_order.select(
+        "customer_id", month_label("order_created_date").alias("report_period")
+    ).distinct()
     first = active.groupBy("customer_id").agg(F.min("report_period").alias("cohort"))
     sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
 
@@ -235,11 +238,8 @@ def top_craftsmen_by_revenue(wh: Warehouse, n: int = 20) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
     )
     named = totals.join(_makers(wh), "craftsman_id")
-    top = top_n_per_group(
-        named.withColumn("_all", F.lit(0)),
-        ["_all"],
-        [F.col("money").desc(), F.col("craftsman_name").asc(), F.col("craftsman_email").asc()],
-        n,
+    top = top_n(
+        named, [F.col("money").desc(), F.col("craftsman_name").asc(), F.col("craftsman_email").asc()], n
     )
     return top.select("rank", "craftsman_id", "craftsman_name", "craftsman_email", "money", "orders", "customers")
 
@@ -455,12 +455,7 @@ def approx_top_products(wh: Warehouse, n: int = 20) -> DataFrame:
     any error bound asked of an estimate.
     """
     counts = wh.f_order.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_orders"))
-    top = top_n_per_group(
-        counts.withColumn("_all", F.lit(0)),
-        ["_all"],
-        [F.col("est_orders").desc(), F.col("product_id").asc()],
-        n,
-    )
+    top = top_n(counts, [F.col("est_orders").desc(), F.col("product_id").asc()], n)
     names = wh.d_product.select("product_id", "product_name")
     return top.join(names, "product_id").select("rank", "product_id", "product_name", "est_orders")
 

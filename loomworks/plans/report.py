@@ -20,7 +20,17 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomworks.functions import days_between, fee_of, greatest_of, month_label, round_half_up
+from loomworks.functions import days_between, greatest_of, month_label
+from loomworks.functions.aggregates import (
+    STATUS_COLUMNS,
+    average_price,
+    customer_spend,
+    median_completion_days,
+    not_done_count,
+    order_count,
+    platform_fee,
+    status_counts,
+)
 from loomworks.operators.constraints import violation_names
 from loomworks.operators.keys import assign_surrogate_keys
 from loomworks.operators.picks import top_value
@@ -46,12 +56,6 @@ FLOOR_MARK = dt.datetime(1900, 1, 1)
 MONEY_LIMIT = Decimal(10) ** 13
 AVG_LIMIT = Decimal(10) ** 8
 
-STATUS_COLUMNS = {
-    "count_order_created": "created",
-    "count_order_in_progress": "in progress",
-    "count_order_delivery": "delivery",
-    "count_order_done": "done",
-}
 assert list(STATUS_COLUMNS.values()) == KNOWN_STATUSES
 
 
@@ -78,17 +82,16 @@ def metric_columns(price: str = "product_price") -> list[Column]:
     The median is Spark's exact interpolated percentile; its buffer counts distinct day values,
     so a busy customer's month needs memory for its distinct durations, not for its orders.
     """
-    money = F.sum(price)
-    count = F.count(F.lit(1))
-    status = F.col("order_status")
+    money = customer_spend(price)
+    count = order_count()
     return [
         money.alias("customer_money"),
-        fee_of(money).alias("platform_money"),
+        platform_fee(money).alias("platform_money"),
         count.alias("count_order"),
-        round_half_up(money / count, 2).alias("avg_price_order"),
-        F.median("days").alias("median_days"),
-        *[F.count_if(status == F.lit(s)).alias(name) for name, s in STATUS_COLUMNS.items()],
-        F.count_if(status != F.lit("done")).alias("count_order_not_done"),
+        average_price(money, count).alias("avg_price_order"),
+        median_completion_days("days").alias("median_days"),
+        *status_counts("order_status"),
+        not_done_count("order_status").alias("count_order_not_done"),
     ]
 
 
@@ -107,17 +110,50 @@ def report_rows(
 ) -> DataFrame:
     """Computed report rows (no id) with unrounded decimals and a ``violations`` array.
 
-    Aggregation runs on the fact side first; customer attributes are joined to the aggregated
-    rows, so the busy customer's orders never pass through a join on the customer.
+    Only money and the category need the product, so facts are first counted per (customer, month,
+    product) and the product dimension is joined to those counts, never to every fact. Order
+    counts, status counts and the median come from the facts alone. Customer attributes are joined
+    to the aggregated rows, so the busy customer's orders never pass through a join on the customer.
+    Every aggregate combines map-side.
     """
-    priced = priced_facts(facts, products)
-    metrics = priced.groupBy("customer_id", "report_period").agg(*metric_columns())
-    favs = favourites(priced, ["customer_id"], scope)
+    if scope not in ("customer", "month"):
+        raise ValueError("scope must be 'customer' or 'month'")
+    f = facts.select(
+        "customer_id",
+        "product_id",
+        "craftsman_id",
+        "order_status",
+        days_between("order_completion_date", "order_created_date").alias("days"),
+        month_label("order_created_date").alias("report_period"),
+    )
+    counts = f.groupBy("customer_id", "report_period").agg(
+        order_count().alias("count_order"),
+        median_completion_days("days").alias("median_days"),
+        *status_counts("order_status"),
+        not_done_count("order_status").alias("count_order_not_done"),
+    )
+    per_product = (
+        f.groupBy("customer_id", "report_period", "product_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(products.select("product_id", "product_price", "product_type"), "product_id")
+    )
+    money = per_product.groupBy("customer_id", "report_period").agg(
+        F.sum(F.col("n") * F.col("product_price")).cast("decimal(25,2)").alias("customer_money")
+    )
     fav_keys = ["customer_id"] + (["report_period"] if scope == "month" else [])
+    category = top_value(per_product, fav_keys, "product_type", "top_product_category", weight="n")
+    craftsman = top_value(f, fav_keys, "craftsman_id", "top_craftsman_id")
     people = customers.select(
         "customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email"
     )
-    rows = metrics.join(favs, fav_keys).join(people, "customer_id")
+    rows = (
+        counts.join(money, ["customer_id", "report_period"])
+        .join(category, fav_keys)
+        .join(craftsman, fav_keys)
+        .join(people, "customer_id")
+        .withColumn("platform_money", platform_fee("customer_money"))
+        .withColumn("avg_price_order", average_price("customer_money", "count_order"))
+    )
     checks = [
         ("customer_address", F.col("customer_address").isNull()),
         ("customer_birthday", F.col("customer_birthday").isNull()),
@@ -145,7 +181,8 @@ def report_rows(
     )
 
 
-def _typed(rows: DataFrame, schema, safe: bool) -> DataFrame:
+def cast_to_schema(rows: DataFrame, schema, safe: bool = False) -> DataFrame:
+    """Select and cast ``rows`` to ``schema`` (without ``id``); ``safe`` turns overflow into NULL."""
     cols = []
     for f in schema.fields:
         if f.name in ("id", "violations"):
@@ -157,8 +194,8 @@ def _typed(rows: DataFrame, schema, safe: bool) -> DataFrame:
 
 def split_quarantine(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows typed as the report, without id; quarantined rows with their violations)."""
-    valid = _typed(rows.where(F.size("violations") == 0), REPORT, safe=False)
-    held = _typed(rows.where(F.size("violations") > 0), QUARANTINE, safe=True)
+    valid = cast_to_schema(rows.where(F.size("violations") == 0), REPORT, safe=False)
+    held = cast_to_schema(rows.where(F.size("violations") > 0), QUARANTINE, safe=True)
     return valid, held
 
 
@@ -274,6 +311,51 @@ def reset_report(store: TableStore) -> None:
     store.commit(version, kind="reset")
 
 
+def read_high_water_mark(store: TableStore) -> dt.datetime:
+    """The mark logged by the latest refresh, or the floor if nothing was logged."""
+    return report_store_state(store).mark
+
+
+def advance_high_water_mark(delta: DataFrame, previous: dt.datetime) -> dt.datetime:
+    """The mark a refresh logs: the latest of the four stamps over the selected rows, or
+    ``previous`` when nothing was selected, so no row is skipped or selected twice."""
+    found = delta.agg(F.max("changed_at")).collect()[0][0]
+    return found if found is not None else previous
+
+
+def affected_customers(delta: DataFrame, report: DataFrame, quarantine: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(changed customers already reported, changed customers not reported yet)."""
+    changed = delta.select("customer_id").distinct()
+    reported = report.select("customer_id").unionByName(quarantine.select("customer_id"))
+    return (
+        changed.join(reported, "customer_id", "left_semi"),
+        changed.join(reported, "customer_id", "left_anti"),
+    )
+
+
+def merge_report(
+    report: DataFrame, quarantine: DataFrame, valid: DataFrame, held: DataFrame, affected: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Apply recomputed rows of ``affected`` customers to the report and its quarantine.
+
+    Rows are upserted on (customer_id, report_period): a matched row keeps its id and takes the
+    new values; a new row gets an id after the current maximum, in (report_period, customer_id)
+    order. A recomputed month that now breaks a constraint moves to the quarantine.
+    """
+    merged = upsert(
+        report,
+        valid,
+        key=REPORT_KEY,
+        update=[c for c in REPORT_VALUE_COLUMNS if c not in REPORT_KEY],
+        id_col="id",
+        stamp_col=None,
+        id_order=["report_period", "customer_id"],
+    )
+    next_report = merged.join(held.select(*REPORT_KEY), REPORT_KEY, "left_anti").select(*REPORT_COLUMNS)
+    next_quarantine = quarantine.join(affected, "customer_id", "left_anti").unionByName(held)
+    return next_report, next_quarantine
+
+
 @dataclass
 class RefreshResult:
     report: DataFrame
@@ -307,11 +389,11 @@ def refresh_report(
         affected = None
     else:
         delta = changed_facts(wh, state.mark)
-        found = delta.agg(F.max("changed_at")).collect()[0][0]
-        new_mark = found if found is not None else state.mark
+        new_mark = advance_high_water_mark(delta, state.mark)
         affected = delta.select("customer_id").distinct()
-        if found is None:
-            seq = _log(store, state.version, new_mark, epoch) if not stop_before_log else None
+        if new_mark == state.mark:
+            if not stop_before_log:
+                _log(store, state.version, new_mark, epoch)
             return RefreshResult(state.report, state.quarantine, new_mark, affected, False)
 
     version = store.new_version()
@@ -326,20 +408,7 @@ def refresh_report(
         facts = wh.f_order.join(affected, "customer_id", "left_semi")
         rows = checkpointed(report_rows(facts, wh.d_customer, wh.d_product, scope))
         valid, held = split_quarantine(rows)
-        merged = upsert(
-            state.report,
-            valid,
-            key=REPORT_KEY,
-            update=[c for c in REPORT_VALUE_COLUMNS if c not in REPORT_KEY],
-            id_col="id",
-            stamp_col=None,
-            id_order=["report_period", "customer_id"],
-        )
-        # A recomputed month that now breaks a constraint moves to the quarantine.
-        report = merged.join(held.select(*REPORT_KEY), REPORT_KEY, "left_anti").select(
-            *REPORT_COLUMNS
-        )
-        quarantine = state.quarantine.join(affected, "customer_id", "left_anti").unionByName(held)
+        report, quarantine = merge_report(state.report, state.quarantine, valid, held, affected)
     report = store.write(version, "report", report)
     quarantine = store.write(version, "quarantine", quarantine)
     if not stop_before_log:

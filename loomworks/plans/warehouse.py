@@ -11,6 +11,7 @@ unpublished version, validated, and only then published together.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,6 +169,27 @@ def merge_facts(
     ).select(*FACT.fieldNames())
 
 
+def merge_craftsmen(dim: DataFrame, staged: DataFrame, run_ts, **options) -> DataFrame:
+    """Craftsmen matched on exact (name, email); address and birthday are updated."""
+    return merge_dimension(dim, staged, CRAFTSMEN, run_ts, **options)
+
+
+def merge_products(dim: DataFrame, staged: DataFrame, run_ts, **options) -> DataFrame:
+    """Products matched on exact (name, description, price); the type is updated."""
+    return merge_dimension(dim, staged, PRODUCTS, run_ts, **options)
+
+
+def merge_customers(dim: DataFrame, staged: DataFrame, run_ts, **options) -> DataFrame:
+    """Customers matched on exact (name, email); address and birthday are updated."""
+    return merge_dimension(dim, staged, CUSTOMERS, run_ts, **options)
+
+
+def merge_orders(fact: DataFrame, staged: DataFrame, dims: Warehouse, run_ts, **options) -> DataFrame:
+    """Facts matched on the three dimension ids and the creation date; completion date and
+    status are updated, even to NULL."""
+    return merge_facts(fact, fact_rows(staged, dims), run_ts, **options)
+
+
 def warehouse_checks(wh: Warehouse) -> DataFrame:
     """Violation counts per table and check; a valid warehouse has only zeros."""
     parts = []
@@ -246,16 +268,22 @@ def load_batch(
         raise LoadRejected(f"run_ts {run_ts} is not later than the warehouse's latest stamp {last}")
     version = store.new_version()
     staging = store.write(version, "staging", records.select(*RECORD_COLUMNS))
-    rejects = store.write(version, "rejects", load_rejects(staging))
 
-    written = {}
-    for dim in DIMENSIONS:
+    # The rejects and the three dimensions are independent: their (small) jobs run side by side
+    # from driver threads and share the cluster's cores.
+    def merge(dim: Dimension) -> DataFrame:
         nxt = merge_dimension(
             current.dimension(dim), staging, dim, run_ts, restamp, combine, target_empty=not published
         )
-        written[dim.name] = store.write(version, dim.name, nxt)
-        if stop_after == dim.name:
-            raise _Stopped(dim.name)
+        return store.write(version, dim.name, nxt)
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
+        rejects_job = pool.submit(lambda: store.write(version, "rejects", load_rejects(staging)))
+        dim_jobs = {dim.name: pool.submit(merge, dim) for dim in DIMENSIONS}
+        written = {name: job.result() for name, job in dim_jobs.items()}
+        rejects = rejects_job.result()
+    if stop_after in written:
+        raise _Stopped(stop_after)
     dims = Warehouse(**written, f_order=current.f_order)
     facts = fact_rows(staging, dims)
     written["f_order"] = store.write(
