@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loomworks.functions import stamp_load_time
 from loomworks.operators.keys import assign_surrogate_keys, max_id
+from loomworks.operators.lineage import checkpointed
 
 
 def _null_safe_equal(a: Column, b: Column) -> Column:
@@ -45,6 +46,9 @@ def upsert(
     if combine not in ("replace", "greatest"):
         raise ValueError("combine must be 'replace' or 'greatest'")
     columns = target.columns
+    if insert and not target_empty:
+        # The batch feeds two joins (matches and new keys); materialise it once.
+        source = checkpointed(source.select(*key, *update))
     new = {c: f"_new_{c}" for c in update}
     src = source.select(*key, *[F.col(c).alias(new[c]) for c in update]).withColumn(
         "_matched", F.lit(True)
