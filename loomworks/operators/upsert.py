@@ -29,6 +29,7 @@ def upsert(
     insert: bool = True,
     id_order: list | None = None,
     target_empty: bool = False,
+    id_partitions: int | None = None,
 ) -> DataFrame:
     """Return the next version of ``target`` after merging ``source`` into it.
 
@@ -40,6 +41,8 @@ def upsert(
     (``restamp='always'``). Unmatched source rows are inserted (unless ``insert=False``) with ids
     after the current maximum in ``id_order`` (default: ``key``) order. Unmatched target rows stay.
     ``target_empty=True`` states that ``target`` has no rows (a first load), which skips the join.
+    ``id_partitions`` sets how many range partitions number the new rows (default: sized from
+    the plan's estimate).
     """
     if restamp not in ("changed", "always"):
         raise ValueError("restamp must be 'changed' or 'always'")
@@ -87,7 +90,11 @@ def upsert(
         fresh = fresh.withColumn(stamp_col, stamp_load_time(run_ts))
     if id_col:
         fresh = assign_surrogate_keys(
-            fresh, id_col, id_order or key, start_after=0 if target_empty else max_id(target, id_col)
+            fresh,
+            id_col,
+            id_order or key,
+            start_after=0 if target_empty else max_id(target, id_col),
+            partitions=id_partitions,
         )
     missing = [c for c in columns if c not in fresh.columns]
     fresh = fresh.select(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomworks.functions import greatest_of
+from loomworks.operators.keys import range_partitions
 from loomworks.operators.constraints import check_constraints, violated_checks, violation_names
 from loomworks.operators.picks import pick_greatest
 from loomworks.operators.upsert import upsert
@@ -155,6 +156,7 @@ def merge_facts(
     restamp="changed",
     combine="replace",
     target_empty: bool = False,
+    id_partitions: int | None = None,
 ) -> DataFrame:
     return upsert(
         current,
@@ -166,6 +168,7 @@ def merge_facts(
         restamp=restamp,
         combine=combine,
         target_empty=target_empty,
+        id_partitions=id_partitions,
     ).select(*FACT.fieldNames())
 
 
@@ -289,7 +292,16 @@ def load_batch(
     written["f_order"] = store.write(
         version,
         "f_order",
-        merge_facts(current.f_order, facts, run_ts, restamp, combine, target_empty=not published),
+        merge_facts(
+            current.f_order,
+            facts,
+            run_ts,
+            restamp,
+            combine,
+            target_empty=not published,
+            # Facts never outnumber the staged records, whose size is known from their files.
+            id_partitions=range_partitions(staging),
+        ),
     )
     wh = Warehouse(**written)
     bad = violated_checks(warehouse_checks(wh))

@@ -26,6 +26,12 @@ def test_surrogate_keys_equal_a_global_rank_for_any_partitioning(spark):
         assert {(r["name"], r["k"]): r["id"] - 10 for r in got.collect()} == expected
 
 
+def test_surrogate_keys_with_sized_partitions(spark):
+    rows = spark.range(0, 3000).select((F.col("id") * 7 % 3001).alias("k"))
+    got = assign_surrogate_keys(rows.repartition(4), "id", ["k"], start_after=5)
+    assert [r["id"] for r in got.orderBy("k").collect()] == list(range(6, 3006))
+
+
 def test_surrogate_keys_on_empty_input(spark):
     empty = spark.createDataFrame([], "name string")
     assert assign_surrogate_keys(empty, "id", ["name"]).count() == 0
