@@ -72,3 +72,35 @@ def test_run_ts_must_move_forward(spark, scratch):
     load_batch(store, conformed_records(golden.sources(spark, 1)), T2)
     with pytest.raises(LoadRejected):
         load_batch(store, conformed_records(golden.sources(spark, 2)), T1)
+
+
+def test_a_changed_product_type_recomputes_every_buyer(spark, scratch):
+    import dataclasses
+
+    from loomworks.plans.report import report_rows, split_quarantine
+
+    store = TableStore(spark, f"{scratch}/golden-type")
+    reports = TableStore(spark, f"{scratch}/golden-type-report")
+    load_batch(store, conformed_records(golden.sources(spark, 1)), T1)
+    refresh_report(read_warehouse(store), reports)
+    src = golden.sources(spark, 1)
+    # The mug is recategorised in every layout that lists it.
+    retype = F.when(F.col("product_name") == "Mug", F.lit("pottery")).otherwise(F.col("product_type"))
+    src = dataclasses.replace(
+        src,
+        wide_orders=src.wide_orders.withColumn("product_type", retype),
+        norm_orders=src.norm_orders.withColumn("product_type", retype),
+        ext_orders=src.ext_orders.withColumn("product_type", retype),
+    )
+    load_batch(store, conformed_records(src), T2)
+    wh = read_warehouse(store)
+    mark = report_store_state(reports).mark
+    affected = {r[0] for r in changed_facts(wh, mark).select("customer_id").distinct().collect()}
+    assert affected == {1, 2}  # Ann and Bob both bought mugs
+    refresh_report(wh, reports)
+    got = report_store_state(reports).report
+    favourites = {r[0]: r[1] for r in got.select("customer_id", "top_product_category").distinct().collect()}
+    assert favourites == {1: "pottery", 2: "jewelry"}  # Bob ties ring and mug: the smaller name wins
+    full, _ = split_quarantine(report_rows(wh.f_order, wh.d_customer, wh.d_product))
+    cols = [c for c in golden.COMPARED]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, full.select(*cols).collect()))

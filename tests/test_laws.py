@@ -195,3 +195,15 @@ def test_refresh_changes_explain_the_difference(spark, sf001):
     differing = both.exceptAll(before.select(*REPORT_VALUE_COLUMNS)).select(*REPORT_KEY)
     assert updated.count() == differing.count()
     assert changes.where("change = 'updated' and column_name = 'customer_id'").count() == 0
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    wh = sc.first_load(spark, sf001).warehouse
+    base = rows(rpt.report_rows(wh.f_order, wh.d_customer, wh.d_product))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        other = rows(rpt.report_rows(wh.f_order, wh.d_customer, wh.d_product))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert base == other
