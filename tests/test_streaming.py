@@ -96,3 +96,41 @@ def test_streamed_report_equals_a_full_build(spark, sf0001):
     cols = [c for c in REPORT_VALUE_COLUMNS if c not in ("customer_id", "top_craftsman")]
     assert streamed.select(*cols).exceptAll(full.select(*cols)).count() == 0
     assert full.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_stream_load_resumes_and_ignores_replayed_batches(spark, sf0001, scratch):
+    import datetime as dt
+
+    base = f"{scratch}/stream-resume"
+    statics = read_sources(spark, sf0001)
+    wide = spark.read.parquet(f"{sf0001}/wide_orders.parquet")
+    split_into_files(wide, f"{base}/staged", 3)
+    os.makedirs(f"{base}/in")
+    # Only the first two files have arrived when the job first runs.
+    for i in (0, 1):
+        os.rename(f"{base}/staged/chunk{i}.parquet", f"{base}/in/chunk{i}.parquet")
+
+    def run(checkpoint):
+        stream = table_stream(spark, f"{base}/in", "wide_orders", max_files_per_trigger=1)
+        records = record_stream({"wide": stream}, statics)
+        sj.load_stream(records, store, checkpoint, clock=lambda e: sc.FIRST_RUN + dt.timedelta(seconds=e))
+
+    store = TableStore(spark, f"{base}/warehouse")
+    run(f"{base}/ckpt")
+    first_epochs = store.commits().count()
+    os.rename(f"{base}/staged/chunk2.parquet", f"{base}/in/chunk2.parquet")
+    run(f"{base}/ckpt")  # resumes: only the new file is read
+    assert store.commits().count() == first_epochs + 1
+    result = sorted(map(tuple, sj.facts_by_natural_key(store).collect()), key=repr)
+
+    # Replaying every micro-batch (a fresh checkpoint numbers them again from 0) changes nothing.
+    run(f"{base}/ckpt-replay")
+    assert store.commits().count() == first_epochs + 1
+    assert sorted(map(tuple, sj.facts_by_natural_key(store).collect()), key=repr) == result
+
+    from loomworks.plans.warehouse import load_batch
+    from loomworks.sources.layouts import conformed_records
+
+    batch_store = TableStore(spark, f"{base}/batch")
+    load_batch(batch_store, conformed_records(statics, ["wide"]), sc.FIRST_RUN)
+    assert sorted(map(tuple, sj.facts_by_natural_key(batch_store).collect()), key=repr) == result
