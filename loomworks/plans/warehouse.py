@@ -14,10 +14,11 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomworks.functions import greatest_of
+from loomworks.functions import stamp_load_time
 from loomworks.operators.keys import range_partitions
 from loomworks.operators.constraints import check_constraints, violated_checks, violation_names
 from loomworks.operators.picks import pick_greatest
@@ -272,13 +273,29 @@ def load_batch(
     version = store.new_version()
     staging = store.write(version, "staging", records.select(*RECORD_COLUMNS))
 
+    locations: dict[str, str] = {}
+
+    def publish(name: str, nxt: DataFrame, previous: DataFrame) -> DataFrame:
+        """Write ``nxt`` unless the batch stamped none of its rows: then it equals the previous
+        version's table, which the new version shares instead of rewriting."""
+        if published:
+            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                if nxt.where(F.col(STAMP) == stamp_load_time(run_ts)).isEmpty():
+                    locations[name] = store.location(name)
+                    return previous
+                return store.write(version, name, nxt)
+            finally:
+                nxt.unpersist()
+        return store.write(version, name, nxt)
+
     # The rejects and the three dimensions are independent: their (small) jobs run side by side
     # from driver threads and share the cluster's cores.
     def merge(dim: Dimension) -> DataFrame:
         nxt = merge_dimension(
             current.dimension(dim), staging, dim, run_ts, restamp, combine, target_empty=not published
         )
-        return store.write(version, dim.name, nxt)
+        return publish(dim.name, nxt, current.dimension(dim))
 
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
         rejects_job = pool.submit(lambda: store.write(version, "rejects", load_rejects(staging)))
@@ -289,8 +306,7 @@ def load_batch(
         raise _Stopped(stop_after)
     dims = Warehouse(**written, f_order=current.f_order)
     facts = fact_rows(staging, dims)
-    written["f_order"] = store.write(
-        version,
+    written["f_order"] = publish(
         "f_order",
         merge_facts(
             current.f_order,
@@ -302,6 +318,7 @@ def load_batch(
             # Facts never outnumber the staged records, whose size is known from their files.
             id_partitions=range_partitions(staging),
         ),
+        current.f_order,
     )
     wh = Warehouse(**written)
     bad = violated_checks(warehouse_checks(wh))
@@ -309,7 +326,7 @@ def load_batch(
         raise LoadRejected(f"warehouse constraints violated: {bad}")
     if stop_after == "f_order":
         raise _Stopped("f_order")
-    seq = store.commit(version, kind="load", run_ts=run_ts, epoch=epoch)
+    seq = store.commit(version, kind="load", run_ts=run_ts, epoch=epoch, tables=locations or None)
     return LoadResult(wh, rejects, staging, version, seq)
 
 
