@@ -11,6 +11,7 @@ unpublished version, validated, and only then published together.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -194,10 +195,17 @@ def merge_orders(fact: DataFrame, staged: DataFrame, dims: Warehouse, run_ts, **
     return merge_facts(fact, fact_rows(staged, dims), run_ts, **options)
 
 
-def warehouse_checks(wh: Warehouse) -> DataFrame:
-    """Violation counts per table and check; a valid warehouse has only zeros."""
+def warehouse_checks(wh: Warehouse, tables: list[str] | None = None) -> DataFrame:
+    """Violation counts per table and check; a valid warehouse has only zeros.
+
+    ``tables`` limits the checks to the named tables (the fact's references to the dimensions
+    are checked whenever the fact is).
+    """
+    names = set(tables or WAREHOUSE_TABLES)
     parts = []
     for dim in DIMENSIONS:
+        if dim.name not in names:
+            continue
         df = wh.dimension(dim)
         parts.append(
             check_constraints(
@@ -208,6 +216,8 @@ def warehouse_checks(wh: Warehouse) -> DataFrame:
             )
         )
     f = wh.f_order
+    if "f_order" not in names:
+        return reduce(DataFrame.unionByName, parts)
     parts.append(
         check_constraints(
             f,
@@ -321,7 +331,9 @@ def load_batch(
         current.f_order,
     )
     wh = Warehouse(**written)
-    bad = violated_checks(warehouse_checks(wh))
+    # Tables shared with the previous version were validated when it was published.
+    fresh = [n for n in WAREHOUSE_TABLES if n not in locations]
+    bad = violated_checks(warehouse_checks(wh, fresh)) if fresh else []
     if bad:
         raise LoadRejected(f"warehouse constraints violated: {bad}")
     if stop_after == "f_order":
