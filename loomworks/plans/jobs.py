@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from loomworks.plans import report as rpt
 from loomworks.plans import scenarios as sc
-from loomworks.plans.report import REPORT, QUARANTINE
-from loomworks.schemas import REPORT_COLUMNS
+from loomworks.plans.report import REPORT
 from loomworks.session import configure, workspace
 from loomworks.sources.layouts import LAYOUTS, conformed_records
 from loomworks.sources.store import TableStore

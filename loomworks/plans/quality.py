@@ -22,7 +22,6 @@ from loomworks.schemas import (
     FACT_UPDATE,
     KNOWN_STATUSES,
     PRODUCTS,
-    RECORD_COLUMNS,
     SOURCE_TABLES,
 )
 from loomworks.sources.layouts import LAYOUTS, layout_records

@@ -1,9 +1,7 @@
 """Properties every run must satisfy, checked on the sf0.01 exports."""
 
-import datetime as dt
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from loomworks.plans import jobs, report as rpt, scenarios as sc
