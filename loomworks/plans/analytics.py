@@ -27,6 +27,28 @@ def _priced(wh: Warehouse) -> DataFrame:
     return priced_facts(wh.f_order, wh.d_product)
 
 
+def _money(wh: Warehouse, grain: list) -> DataFrame:
+    """Sales per ``grain`` without joining every fact to its product.
+
+    Facts are first counted per (grain, product); prices are joined to those counts and summed as
+    count times price, so the product join sees one row per product sold in each group.
+    """
+    keyed = wh.f_order.select(*grain, "product_id")
+    counts = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    prices = wh.d_product.select("product_id", "product_price")
+    names = [c for c in counts.columns if c not in ("product_id", "_n")]
+    return (
+        counts.join(prices, "product_id")
+        .groupBy(*names)
+        .agg(F.sum(F.col("_n") * F.col("product_price")).cast("decimal(25,2)").alias("_money"))
+    )
+
+
+def _facts(wh: Warehouse) -> DataFrame:
+    """Facts with their report period."""
+    return wh.f_order.withColumn("report_period", month_label("order_created_date"))
+
+
 def _people(wh: Warehouse) -> DataFrame:
     return wh.d_customer.select("customer_id", "customer_name", "customer_email")
 
@@ -61,15 +83,14 @@ def fact_order_enriched(wh: Warehouse) -> DataFrame:
 
 
 def customer_lifetime_totals(wh: Warehouse) -> DataFrame:
-    totals = _priced(wh).groupBy("customer_id").agg(
+    totals = _facts(wh).groupBy("customer_id").agg(
         F.min("order_created_date").alias("first_order_date"),
         F.max("order_created_date").alias("last_order_date"),
         F.count(F.lit(1)).alias("orders"),
-        F.sum("product_price").alias("_money"),
         F.count_distinct("report_period").alias("months_active"),
         F.count_if(F.col("order_status") == "done").alias("done_orders"),
     )
-    return totals.join(_people(wh), "customer_id").select(
+    return totals.join(_money(wh, ["customer_id"]), "customer_id").join(_people(wh), "customer_id").select(
         "customer_id",
         "customer_name",
         "customer_email",
@@ -127,15 +148,16 @@ def category_monthly_sales(wh: Warehouse) -> DataFrame:
 
 def platform_revenue_monthly(wh: Warehouse) -> DataFrame:
     """Fee income per month: exact 10% of sales, and the sum of per-customer rounded fees."""
-    per_customer = _priced(wh).groupBy("customer_id", "report_period").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("product_price").alias("money"),
+    period = month_label("order_created_date").alias("report_period")
+    per_customer = _money(wh, ["customer_id", period]).join(
+        _facts(wh).groupBy("customer_id", "report_period").agg(F.count(F.lit(1)).alias("n")),
+        ["customer_id", "report_period"],
     )
     return per_customer.groupBy("report_period").agg(
         F.sum("n").cast("long").alias("orders"),
-        F.sum("money").cast(MONEY).alias("gross"),
-        (F.sum("money") * F.lit(Decimal("0.1"))).cast("decimal(19,3)").alias("fee_exact"),
-        F.sum(fee_of("money")).cast("long").alias("fee_reported"),
+        F.sum("_money").cast(MONEY).alias("gross"),
+        (F.sum("_money") * F.lit(Decimal("0.1"))).cast("decimal(19,3)").alias("fee_exact"),
+        F.sum(fee_of("_money")).cast("long").alias("fee_reported"),
     )
 
 
@@ -184,19 +206,18 @@ def customer_cohort_retention(wh: Warehouse) -> DataFrame:
 
 
 def customer_rfm(wh: Warehouse, as_of: str = EXPORT_DATE) -> DataFrame:
-    rfm = _priced(wh).groupBy("customer_id").agg(
+    rfm = _facts(wh).groupBy("customer_id").agg(
         F.max("order_created_date").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("product_price").cast(MONEY).alias("monetary"),
         F.count_distinct("report_period").alias("distinct_months"),
     )
-    return rfm.join(_people(wh), "customer_id").select(
+    return rfm.join(_money(wh, ["customer_id"]), "customer_id").join(_people(wh), "customer_id").select(
         "customer_id",
         "customer_name",
         "customer_email",
         F.datediff(F.lit(as_of).cast("date"), "_last").alias("recency_days"),
         "frequency",
-        "monetary",
+        F.col("_money").cast(MONEY).alias("monetary"),
         "distinct_months",
     )
 
@@ -218,8 +239,9 @@ def category_affinity(wh: Warehouse) -> DataFrame:
 
 
 def top_customers_by_month(wh: Warehouse, n: int = 10) -> DataFrame:
-    money = _priced(wh).groupBy("report_period", "customer_id").agg(
-        F.sum("product_price").cast("decimal(15,2)").alias("money")
+    period = month_label("order_created_date").alias("report_period")
+    money = _money(wh, [period, "customer_id"]).select(
+        "report_period", "customer_id", F.col("_money").cast("decimal(15,2)").alias("money")
     )
     named = money.join(_people(wh), "customer_id")
     top = top_n_per_group(
@@ -329,8 +351,8 @@ def customer_first_orders(wh: Warehouse) -> DataFrame:
 
 
 def monthly_new_vs_returning(wh: Warehouse) -> DataFrame:
-    priced = _priced(wh)
-    monthly = priced.groupBy("customer_id", "report_period").agg(F.sum("product_price").alias("money"))
+    period = month_label("order_created_date").alias("report_period")
+    monthly = _money(wh, ["customer_id", period]).withColumnRenamed("_money", "money")
     first = monthly.groupBy("customer_id").agg(F.min("report_period").alias("first_period"))
     tagged = monthly.join(first, "customer_id").withColumn(
         "is_new", F.col("report_period") == F.col("first_period")
@@ -383,12 +405,15 @@ def top_products_by_category(wh: Warehouse, n: int = 5) -> DataFrame:
 
 
 def daily_orders(wh: Warehouse) -> DataFrame:
-    return _priced(wh).groupBy(F.col("order_created_date").alias("order_date")).agg(
+    counts = wh.f_order.groupBy(F.col("order_created_date").alias("order_date")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum("product_price").cast(MONEY).alias("money"),
         F.count_distinct("customer_id").alias("customers"),
         F.count("order_completion_date").alias("completed"),
     )
+    money = _money(wh, [F.col("order_created_date").alias("order_date")])
+    return counts.join(money, "order_date").select(
+        "order_date", "orders", F.col("_money").cast(MONEY).alias("money"), "customers", "completed"
+    )
 
 
 def report_reconciliation(wh: Warehouse, report: DataFrame, quarantine: DataFrame) -> DataFrame:
