@@ -223,7 +223,12 @@ def customer_rfm(wh: Warehouse, as_of: str = EXPORT_DATE) -> DataFrame:
 
 
 def category_affinity(wh: Warehouse) -> DataFrame:
-    counts = _priced(wh).groupBy("customer_id", "product_type").agg(F.count(F.lit(1)).alias("orders"))
+    per_product = wh.f_order.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = (
+        per_product.join(wh.d_product.select("product_id", "product_type"), "product_id")
+        .groupBy("customer_id", "product_type")
+        .agg(F.sum("n").alias("orders"))
+    )
     per_customer = Window.partitionBy("customer_id")
     ranked = counts.withColumn(
         "share", F.col("orders").cast("double") / F.sum("orders").over(per_customer)
@@ -391,9 +396,14 @@ def craftsman_customer_concentration(wh: Warehouse) -> DataFrame:
 
 
 def top_products_by_category(wh: Warehouse, n: int = 5) -> DataFrame:
-    counts = _priced(wh).groupBy("product_type", "product_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("product_price").cast(MONEY).alias("money"),
+    per_product = wh.f_order.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    counts = per_product.join(
+        wh.d_product.select("product_id", "product_type", "product_price"), "product_id"
+    ).select(
+        "product_type",
+        "product_id",
+        "orders",
+        (F.col("orders") * F.col("product_price")).cast(MONEY).alias("money"),
     )
     top = top_n_per_group(
         counts, ["product_type"], [F.col("orders").desc(), F.col("product_id").asc()], n
