@@ -105,32 +105,37 @@ def customer_lifetime_totals(wh: Warehouse) -> DataFrame:
 
 
 def craftsman_monthly_report(wh: Warehouse) -> DataFrame:
-    priced = _priced(wh)
-    money = F.sum("product_price")
-    count = F.count(F.lit(1))
-    metrics = priced.groupBy("craftsman_id", "report_period").agg(
-        money.cast("decimal(15,2)").alias("craftsman_money"),
-        fee_of(money).alias("platform_money"),
-        count.alias("count_order"),
+    facts = _facts(wh).withColumn("days", days_between("order_completion_date", "order_created_date"))
+    counts = facts.groupBy("craftsman_id", "report_period").agg(
+        F.count(F.lit(1)).alias("count_order"),
         F.count_distinct("customer_id").alias("count_customers"),
-        round_half_up(money / count, 2).cast("decimal(10,2)").alias("avg_price_order"),
         F.round(F.median("days"), 1).cast("decimal(10,1)").alias("median_time_order_completed"),
         F.count_if(F.col("order_status") == "done").alias("count_order_done"),
     )
-    favourite = top_value(priced, ["craftsman_id"], "product_type", "top_product_category")
-    return metrics.join(favourite, "craftsman_id").join(_makers(wh), "craftsman_id").select(
-        "craftsman_id",
-        "craftsman_name",
-        "craftsman_email",
-        "report_period",
-        "craftsman_money",
-        "platform_money",
-        "count_order",
-        "count_customers",
-        "avg_price_order",
-        "median_time_order_completed",
-        "count_order_done",
-        "top_product_category",
+    period = month_label("order_created_date").alias("report_period")
+    money = _money(wh, ["craftsman_id", period])
+    per_product = wh.f_order.groupBy("craftsman_id", "product_id").agg(F.count(F.lit(1)).alias("n")).join(
+        wh.d_product.select("product_id", "product_type"), "product_id"
+    )
+    favourite = top_value(per_product, ["craftsman_id"], "product_type", "top_product_category", weight="n")
+    return (
+        counts.join(money, ["craftsman_id", "report_period"])
+        .join(favourite, "craftsman_id")
+        .join(_makers(wh), "craftsman_id")
+        .select(
+            "craftsman_id",
+            "craftsman_name",
+            "craftsman_email",
+            "report_period",
+            F.col("_money").cast("decimal(15,2)").alias("craftsman_money"),
+            fee_of("_money").alias("platform_money"),
+            "count_order",
+            "count_customers",
+            round_half_up(F.col("_money") / F.col("count_order"), 2).cast("decimal(10,2)").alias("avg_price_order"),
+            "median_time_order_completed",
+            "count_order_done",
+            "top_product_category",
+        )
     )
 
 
@@ -272,7 +277,8 @@ def top_craftsmen_by_revenue(wh: Warehouse, n: int = 20) -> DataFrame:
 
 
 def craftsman_completion_times(wh: Warehouse) -> DataFrame:
-    done = _priced(wh).where(F.col("days").isNotNull())
+    days = days_between("order_completion_date", "order_created_date")
+    done = wh.f_order.select("craftsman_id", days.alias("days")).where(F.col("days").isNotNull())
     stats = done.groupBy("craftsman_id").agg(
         F.count(F.lit(1)).alias("completed"),
         F.percentile("days", [0.5, 0.9]).alias("_p"),
@@ -295,8 +301,9 @@ def category_pairs_copurchase(wh: Warehouse) -> DataFrame:
     Pairs are formed within each customer-month's *set* of categories, so a busy customer adds at
     most one pair per two categories, never one per two orders.
     """
+    bought = _facts(wh).select("customer_id", "report_period", "product_id").distinct()
     sets = (
-        _priced(wh)
+        bought.join(wh.d_product.select("product_id", "product_type"), "product_id")
         .where(F.col("product_type").isNotNull())
         .select("customer_id", "report_period", "product_type")
         .distinct()
