@@ -114,7 +114,10 @@ def matches(data: np.ndarray, offsets: np.ndarray, passages: Passages) -> list[t
     at, text, item, place, pair = at[enough], text[enough], item[enough], place[enough], pair[enough]
     diagonal = at - offsets[text] - place + (1 << 12)
     band = diagonal // BAND
-    keys, counts = np.unique(np.concatenate([pair << 32 | band, pair << 32 | (band - 1)]), return_counts=True)
+    keys, which = np.unique(np.concatenate([pair << 32 | band, pair << 32 | (band - 1)]), return_inverse=True)
+    # Each q-gram of a passage counts once in a band, however often the text repeats it.
+    longest = max(map(len, passages.texts), default=0) + 1
+    counts = np.bincount(np.unique(which * longest + np.tile(place, 2)) // longest, minlength=len(keys))
     best: dict[tuple[int, int], tuple[int, int]] = {}
     raw, known = plain.tobytes(), {}
     for key in keys[counts >= passages.needed[(keys >> 32) % len(passages.ids)]].tolist():

@@ -30,3 +30,8 @@ def read_part(path: str, start: int = 0, length: int | None = None) -> bytes:
     store, name = _store(path)
     with store.open_input_file(name) as file:
         return file.read_at(file.size() - start if length is None else length, start)
+
+
+def file_size(path: str) -> int:
+    store, name = _store(path)
+    return store.get_file_info(name).size
