@@ -22,7 +22,7 @@ from loomworks.operators.lineage import checkpointed
 from loomworks.session import workspace
 
 # A file is closed once it has this many ids. All of its blocks are coded side by side.
-FILE_IDS = 2048 * BLOCK
+FILE_IDS = 1024 * BLOCK
 
 
 def _packed_file(ids: np.ndarray, documents: pa.Table) -> bytes:
