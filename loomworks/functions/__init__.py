@@ -1,8 +1,6 @@
 """Column expressions shared by the jobs: dates, rounding, flags and text normal forms."""
 
 from loomworks.functions.scalar import (
-    case_flag,
-    coalesce_default,
     days_between,
     fee_of,
     greatest_of,
@@ -13,8 +11,6 @@ from loomworks.functions.scalar import (
 )
 
 __all__ = [
-    "case_flag",
-    "coalesce_default",
     "days_between",
     "fee_of",
     "greatest_of",

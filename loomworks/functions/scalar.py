@@ -26,15 +26,6 @@ def month_label(date) -> Column:
     return F.date_format(_col(date), "yyyy-MM")
 
 
-def case_flag(condition: Column) -> Column:
-    """1 where the condition holds, else 0; a NULL condition gives 0."""
-    return F.when(condition, F.lit(1)).otherwise(F.lit(0))
-
-
-def coalesce_default(value, default) -> Column:
-    return F.coalesce(_col(value), default if isinstance(default, Column) else F.lit(default))
-
-
 def greatest_of(*columns) -> Column:
     """Largest non-NULL value of the columns (NULL only if all are NULL)."""
     return F.greatest(*[_col(c) for c in columns])

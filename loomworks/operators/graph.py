@@ -31,16 +31,17 @@ def _all(conds):
     return out
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component: ``(node, component)``.
 
     Each round takes the minimum label over a node's neighbours, then jumps pointers (a node
-    adopts its label's label), which halves path lengths; it stops when no label changes.
+    adopts its label's label), which halves path lengths. Labels only ever fall, so
+    it ends, when no label changes.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = checkpointed(both.distinct())
     labels = checkpointed(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         via_edges = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("nlabel"))
@@ -56,8 +57,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         )
         labels = jumped
         if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def undirected_pagerank(
@@ -130,5 +130,5 @@ def undirected_pagerank(
         state = checkpointed(state)
         delta = state.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).collect()[0][0]
         if delta < tol:
-            break
-    return state.select("node", "rank")
+            return state.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {delta} after {max_iter} steps")

@@ -7,59 +7,23 @@ from pyspark.sql import functions as F
 from loomworks.operators.lineage import checkpointed
 
 
-# Target size of one range partition when numbering rows.
-PARTITION_BYTES = 128 * 1024 * 1024
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df``'s optimised plan (no job runs); None if unavailable."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def range_partitions(df: DataFrame) -> int:
-    """Partitions for numbering ``df``: one per ``PARTITION_BYTES`` of its estimated size, at most
-    ``spark.sql.shuffle.partitions`` (plans without statistics report an unbounded size)."""
-    cap = _shuffle_partitions(df)
-    size = estimated_bytes(df)
-    if size is None:
-        return cap
-    return max(1, min(cap, -(-size // PARTITION_BYTES)))
-
-
 def assign_surrogate_keys(
     rows: DataFrame,
     id_col: str,
     order_by: list,
     start_after: int = 0,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Number ``rows`` ``start_after + 1, start_after + 2, ...`` in ascending ``order_by``.
 
     ``order_by`` must be unique over ``rows``. A global ``row_number()`` would pull every row into
-    one task; instead the rows are range-partitioned on the order (one partition per
-    ``PARTITION_BYTES`` of estimated size), sorted within each partition and checkpointed (so
+    one task; instead the rows are range-partitioned on the order (adaptive execution merges small
+    partitions), sorted within each partition and checkpointed (so
     boundaries and order cannot move on recomputation), numbered within their partition, and
     shifted by the row count of all earlier partitions. Only one count per partition reaches the
-    driver, and that small table is broadcast back. The result equals a global rank. Input small
-    enough for one partition is simply sorted and numbered in place.
+    driver, and that small table is broadcast back. The result equals a global rank.
     """
-    n = partitions or range_partitions(rows)
     cols: list[Column] = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    if n == 1:
-        # One sorted partition: the order is fixed by the unique key, so the row position is
-        # the same on every evaluation and no sampling, checkpoint or count is needed.
-        single = rows.repartition(1).sortWithinPartitions(*cols)
-        return single.withColumn(
-            id_col, (F.monotonically_increasing_id() + F.lit(start_after + 1)).cast("long")
-        )
-    ranged = checkpointed(rows.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
+    ranged = checkpointed(rows.repartitionByRange(*cols).sortWithinPartitions(*cols))
     indexed = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

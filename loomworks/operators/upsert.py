@@ -12,6 +12,10 @@ from loomworks.operators.keys import assign_surrogate_keys, max_id
 from loomworks.operators.lineage import checkpointed
 
 
+class RepeatedKeys(ValueError):
+    """A merge's source holds several rows for one key, so it is unclear which should win."""
+
+
 def _null_safe_equal(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
@@ -29,11 +33,12 @@ def upsert(
     insert: bool = True,
     id_order: list | None = None,
     target_empty: bool = False,
-    id_partitions: int | None = None,
 ) -> DataFrame:
     """Return the next version of ``target`` after merging ``source`` into it.
 
-    ``source`` must be unique by ``key`` and hold no NULL key (callers deduplicate and reject first).
+    ``source`` must hold no NULL key (callers reject those first). If two of its rows have one key,
+    a merge raises :class:`RepeatedKeys` and nothing is written; a first load skips this check,
+    since it has nothing to match.
     A matched row keeps its id; its ``update`` columns take the source's values (``combine='replace'``,
     NULLs included) or the greater of the two tuples (``combine='greatest'``, NULLs lowest, which
     makes repeated merges independent of arrival order). Its stamp becomes ``run_ts`` when a value
@@ -41,17 +46,18 @@ def upsert(
     (``restamp='always'``). Unmatched source rows are inserted (unless ``insert=False``) with ids
     after the current maximum in ``id_order`` (default: ``key``) order. Unmatched target rows stay.
     ``target_empty=True`` states that ``target`` has no rows (a first load), which skips the join.
-    ``id_partitions`` sets how many range partitions number the new rows (default: sized from
-    the plan's estimate).
     """
     if restamp not in ("changed", "always"):
         raise ValueError("restamp must be 'changed' or 'always'")
     if combine not in ("replace", "greatest"):
         raise ValueError("combine must be 'replace' or 'greatest'")
     columns = target.columns
-    if insert and not target_empty:
-        # The batch feeds two joins (matches and new keys); materialise it once.
+    if not target_empty:
+        # The batch feeds a check and up to two joins (matches and new keys); materialise it once.
         source = checkpointed(source.select(*key, *update))
+        repeated = source.groupBy(*key).count().where(F.col("count") > 1).limit(5).collect()
+        if repeated:
+            raise RepeatedKeys(f"several source rows match one key: {[tuple(r)[:-1] for r in repeated]}")
     new = {c: f"_new_{c}" for c in update}
     src = source.select(*key, *[F.col(c).alias(new[c]) for c in update]).withColumn(
         "_matched", F.lit(True)
@@ -94,7 +100,6 @@ def upsert(
             id_col,
             id_order or key,
             start_after=0 if target_empty else max_id(target, id_col),
-            partitions=id_partitions,
         )
     missing = [c for c in columns if c not in fresh.columns]
     fresh = fresh.select(

@@ -490,13 +490,15 @@ def approx_completion_quantiles(wh: Warehouse, accuracy: int = 10000) -> DataFra
 
 
 def approx_top_products(wh: Warehouse, n: int = 20) -> DataFrame:
-    """The most ordered products: per-product counts combined map-side, then a bounded top-n.
+    """The most ordered products, by a frequent-items sketch of bounded size.
 
-    Each task keeps one counter per product it has seen and the final step keeps n rows, so memory
-    is bounded by the catalogue, not by the number of orders; the counts are exact, which meets
-    any error bound asked of an estimate.
+    With 16,384 products tracked, an estimate is off by 0.02 % of all orders at most, however large
+    the catalogue grows.
     """
-    counts = wh.f_order.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_orders"))
+    sketch = F.expr(f"approx_top_k(product_id, {4 * n}, 16384)")
+    counts = wh.f_order.agg(F.explode(sketch).alias("p")).select(
+        F.col("p.item").alias("product_id"), F.col("p.count").alias("est_orders")
+    )
     top = top_n(counts, [F.col("est_orders").desc(), F.col("product_id").asc()], n)
     names = wh.d_product.select("product_id", "product_name")
     return top.join(names, "product_id").select("rank", "product_id", "product_name", "est_orders")

@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a session and the folder holding the source exports.
 
-These are the entry points a scheduler (or ``python -m loomworks``) calls. Each returns the
+These are the entry points a scheduler calls. Each returns the
 DataFrame it produced; tables it must write are published under ``spark.checkpoint.dir``.
 """
 
@@ -24,39 +24,39 @@ from loomworks.operators.lineage import checkpointed
 
 def union_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """The load's staging table: distinct conformed records of all four layouts (as written)."""
-    return sc.first_load(spark, source_dir).result.staging
+    return sc.first_load(spark, source_dir, fresh=True).result.staging
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order fact after the first full load of all four layouts."""
-    return sc.first_load(spark, source_dir).warehouse.f_order
+    return sc.first_load(spark, source_dir, fresh=True).warehouse.f_order
 
 
 def load_dim_craftsman(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sc.first_load(spark, source_dir).warehouse.d_craftsman
+    return sc.first_load(spark, source_dir, fresh=True).warehouse.d_craftsman
 
 
 def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sc.first_load(spark, source_dir).warehouse.d_product
+    return sc.first_load(spark, source_dir, fresh=True).warehouse.d_product
 
 
 def load_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sc.first_load(spark, source_dir).warehouse.d_customer
+    return sc.first_load(spark, source_dir, fresh=True).warehouse.d_customer
 
 
 def load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records that cannot become facts, with the names of their missing columns."""
-    return sc.first_load(spark, source_dir).result.rejects
+    return sc.first_load(spark, source_dir, fresh=True).result.rejects
 
 
 def integrate_acquired_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order fact after batch 1 (old site) and batch 2 (all layouts, upserted)."""
-    return sc.two_batch_load(spark, source_dir).batch2.warehouse.f_order
+    return sc.two_batch_load(spark, source_dir, fresh=True).batch2.warehouse.f_order
 
 
 def load_warehouse_stamp_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """As ``integrate_acquired_site`` but every matched row is restamped by its batch."""
-    return sc.two_batch_load(spark, source_dir, restamp="always").batch2.warehouse.f_order
+    return sc.two_batch_load(spark, source_dir, restamp="always", fresh=True).batch2.warehouse.f_order
 
 
 # ------------------------------------------------------------------------------------ report
@@ -64,37 +64,37 @@ def load_warehouse_stamp_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full build of the monthly customer report over the first load's warehouse."""
-    return rpt.report_store_state(sc.built_report(spark, source_dir)).report
+    return rpt.report_store_state(sc.built_report(spark, source_dir, fresh=True)).report
 
 
 def report_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report rows of the full build that break the report's constraints."""
-    return rpt.report_store_state(sc.built_report(spark, source_dir)).quarantine
+    return rpt.report_store_state(sc.built_report(spark, source_dir, fresh=True)).quarantine
 
 
 def refresh_report_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    r = sc.report_after_batch2(spark, source_dir)
+    r = sc.report_after_batch2(spark, source_dir, fresh=True)
     return r.store.read("report", REPORT, r.version)
 
 
 def refresh_report_unchanged(spark: SparkSession, source_dir: str) -> DataFrame:
-    r = sc.report_after_idle_refresh(spark, source_dir)
+    r = sc.report_after_idle_refresh(spark, source_dir, fresh=True)
     return r.store.read("report", REPORT, r.version)
 
 
 def refresh_report_restart(spark: SparkSession, source_dir: str) -> DataFrame:
-    r = sc.report_after_restart(spark, source_dir)
+    r = sc.report_after_restart(spark, source_dir, fresh=True)
     return r.store.read("report", REPORT, r.version)
 
 
 def rebuild_report_after_reset(spark: SparkSession, source_dir: str) -> DataFrame:
-    r = sc.report_after_reset(spark, source_dir)
+    r = sc.report_after_reset(spark, source_dir, fresh=True)
     return r.store.read("report", REPORT, r.version)
 
 
 def report_load_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The load log after the first build, the batch-2 refresh and an idle refresh."""
-    return rpt.load_log(sc.report_after_idle_refresh(spark, source_dir).store)
+    return rpt.load_log(sc.report_after_idle_refresh(spark, source_dir, fresh=True).store)
 
 
 def changed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -412,11 +412,11 @@ def _streams(spark, source_dir, layouts=LAYOUTS):
 def stream_dedup_wide_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The old site's export streamed in, each distinct row emitted once."""
     from loomworks.streaming import jobs as sj
-    from loomworks.streaming.sources import table_stream
+    from loomworks.streaming.sources import exported_table, table_stream
 
     configure(spark)
     ws = workspace(spark, "stream-dedup")
-    stream = table_stream(spark, source_dir, "wide_orders", file_glob="wide_orders.parquet")
+    stream = table_stream(spark, exported_table(source_dir, "wide_orders"), "wide_orders")
     return sj.dedup_stream(stream, f"{ws}/out", f"{ws}/checkpoint")
 
 

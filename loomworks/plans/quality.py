@@ -132,18 +132,18 @@ def repriced_products(records: DataFrame) -> DataFrame:
     )
 
 
-def layout_tagged_records(src: SourceTables) -> DataFrame:
-    """Conformed records with the layout that produced them (a record may come from several)."""
+def layout_keys(src: SourceTables, key: list[str]) -> DataFrame:
+    """Distinct values of ``key`` in each layout, with the layout's name."""
     return reduce(
         DataFrame.unionByName,
-        [layout_records(src, lay).distinct().withColumn("layout", F.lit(lay)) for lay in LAYOUTS],
+        [layout_records(src, lay).select(*key).distinct().withColumn("layout", F.lit(lay)) for lay in LAYOUTS],
     )
 
 
 def cross_source_customers(src: SourceTables, records: DataFrame) -> DataFrame:
     """Customer keys (exact name and email) seen in at least two layouts."""
     key = ["customer_name", "customer_email"]
-    tagged = layout_tagged_records(src).where(_all_present(key))
+    tagged = layout_keys(src, key).where(_all_present(key))
     layouts = tagged.groupBy(*key).agg(F.array_sort(F.collect_set("layout")).alias("layouts"))
     counts = records.where(_all_present(key)).groupBy(*key).agg(
         F.count(F.lit(1)).alias("records")

@@ -31,7 +31,7 @@ from loomworks.functions.aggregates import (
     platform_fee,
     status_counts,
 )
-from loomworks.operators.constraints import violation_names
+from loomworks.operators.constraints import check_constraints, violated_checks, violation_names
 from loomworks.operators.keys import assign_surrogate_keys
 from loomworks.operators.picks import top_value
 from loomworks.operators.upsert import upsert
@@ -310,11 +310,6 @@ def reset_report(store: TableStore) -> None:
     store.commit(version, kind="reset")
 
 
-def read_high_water_mark(store: TableStore) -> dt.datetime:
-    """The mark logged by the latest refresh, or the floor if nothing was logged."""
-    return report_store_state(store).mark
-
-
 def advance_high_water_mark(delta: DataFrame, previous: dt.datetime) -> dt.datetime:
     """The mark a refresh logs: the latest of the four stamps over the selected rows, or
     ``previous`` when nothing was selected, so no row is skipped or selected twice."""
@@ -322,16 +317,6 @@ def advance_high_water_mark(delta: DataFrame, previous: dt.datetime) -> dt.datet
     return found if found is not None else previous
 
 
-def affected_customers(delta: DataFrame, report: DataFrame, quarantine: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(changed customers already reported, changed customers not reported yet)."""
-    changed = delta.select("customer_id").distinct()
-    reported = report.select("customer_id").unionByName(quarantine.select("customer_id"))
-    return (
-        changed.join(reported, "customer_id", "left_semi"),
-        changed.join(reported, "customer_id", "left_anti"),
-    )
-
-
 def merge_report(
     report: DataFrame, quarantine: DataFrame, valid: DataFrame, held: DataFrame, affected: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -355,6 +340,10 @@ def merge_report(
     return next_report, next_quarantine
 
 
+class ReportRejected(RuntimeError):
+    """A refresh gave a report with repeated ids or customer-months, and published nothing."""
+
+
 @dataclass
 class RefreshResult:
     report: DataFrame
@@ -369,6 +358,7 @@ def refresh_report(
     store: TableStore,
     scope: str = "customer",
     epoch: int | None = None,
+    stream: str | None = None,
     stop_before_log: bool = False,
 ) -> RefreshResult:
     """Bring the report in ``store`` up to date with ``wh`` and log the new mark.
@@ -392,7 +382,7 @@ def refresh_report(
         affected = delta.select("customer_id").distinct()
         if new_mark == state.mark:
             if not stop_before_log:
-                _log(store, state.version, new_mark, epoch)
+                _log(store, state.version, new_mark, epoch, stream)
             return RefreshResult(state.report, state.quarantine, new_mark, affected, False)
 
     version = store.new_version()
@@ -410,8 +400,13 @@ def refresh_report(
         report, quarantine = merge_report(state.report, state.quarantine, valid, held, affected)
     report = store.write(version, "report", report)
     quarantine = store.write(version, "quarantine", quarantine)
+    bad = violated_checks(
+        check_constraints(report, "report", {"null_id": ["id"]}, {"duplicate_id": ["id"], "duplicate_key": REPORT_KEY})
+    )
+    if bad:
+        raise ReportRejected(f"report constraints violated: {bad}")
     if not stop_before_log:
-        _log(store, version, new_mark, epoch)
+        _log(store, version, new_mark, epoch, stream)
     return RefreshResult(report, quarantine, new_mark, affected, full)
 
 
@@ -424,7 +419,8 @@ def _all_stamps(wh: Warehouse):
         ("d_product", "product_id"),
         ("d_craftsman", "craftsman_id"),
     ):
-        used = wh.table(name).join(f.select(id_col), id_col, "left_semi")
+        # distinct(): Spark can't split a busy customer's facts on this side of the join.
+        used = wh.table(name).join(f.select(id_col).distinct(), id_col, "left_semi")
         parts.append(used.select(F.col(STAMP).alias("ts")))
     union = parts[0]
     for p in parts[1:]:
@@ -432,17 +428,12 @@ def _all_stamps(wh: Warehouse):
     return union.agg(F.max("ts")).collect()[0][0]
 
 
-def _log(store: TableStore, version: str | None, mark: dt.datetime, epoch: int | None) -> int:
+def _log(store: TableStore, version: str | None, mark: dt.datetime, epoch: int | None, stream: str | None) -> int:
     if version is None:
         version = store.new_version()
         store.write(version, "report", store.spark.createDataFrame([], REPORT))
         store.write(version, "quarantine", store.spark.createDataFrame([], QUARANTINE))
-    return store.commit(version, kind="refresh", mark=mark, epoch=epoch)
-
-
-def build_report(wh: Warehouse, store: TableStore, scope: str = "customer") -> RefreshResult:
-    """Full build into an empty report store (a first refresh)."""
-    return refresh_report(wh, store, scope)
+    return store.commit(version, kind="refresh", mark=mark, epoch=epoch, stream=stream)
 
 
 def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Load and refresh runs over one folder of source exports, shared by the jobs that read them.
 
 A job such as "customer RFM" reads the warehouse of the first load; a job such as "dimension
-changes" reads the warehouse after both batches. Each run is done once per session and source
-folder and kept in published, immutable versions, so later jobs read it instead of reloading.
-Runs that change a store work on a fork of it, never on the shared copy.
+changes" reads the warehouse after both batches. Jobs whose purpose is a load or a refresh do that
+run anew on each call (``fresh``). Others read the latest such run of the session, which is kept in
+published, immutable versions, as long as no file of the source exports has changed since. Runs that
+change a store work on a fork of it, never on the shared copy.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import threading
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from loomworks.plans.report import refresh_report, report_store_state, reset_report
 from loomworks.plans.warehouse import LoadResult, Warehouse, load_batch, read_warehouse
+from loomworks.schemas import SOURCE_SCHEMAS
 from loomworks.session import configure, workspace
 from loomworks.sources.layouts import LAYOUTS, OLD_SITE_LAYOUTS, conformed_records
 from loomworks.sources.store import TableStore
@@ -29,10 +32,18 @@ _LOCK = threading.RLock()
 _MEMO: dict = {}
 
 
-def _memo(spark: SparkSession, key: tuple, build):
-    full = (spark.sparkContext.applicationId, *key)
+def _files_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Changes whenever a file of the source exports is added, removed or replaced."""
+    paths = [f"{source_dir.rstrip('/')}/{name}.parquet" for name in SOURCE_SCHEMAS]
+    # Only these columns: the files themselves aren't read.
+    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
+def _memo(spark: SparkSession, key: tuple, build, fresh: bool = False):
+    full = (spark.sparkContext.applicationId, *key, _files_state(spark, key[1]))
     with _LOCK:
-        if full not in _MEMO:
+        if fresh or full not in _MEMO:
             _MEMO[full] = build()
         return _MEMO[full]
 
@@ -47,7 +58,7 @@ class Loaded:
         return self.result.warehouse
 
 
-def first_load(spark: SparkSession, source_dir: str) -> Loaded:
+def first_load(spark: SparkSession, source_dir: str, fresh: bool = False) -> Loaded:
     """All four layouts loaded into an empty warehouse at ``FIRST_RUN``."""
 
     def build():
@@ -56,7 +67,7 @@ def first_load(spark: SparkSession, source_dir: str) -> Loaded:
         records = conformed_records(read_sources(spark, source_dir), LAYOUTS)
         return Loaded(store, load_batch(store, records, FIRST_RUN))
 
-    return _memo(spark, ("first_load", source_dir), build)
+    return _memo(spark, ("first_load", source_dir), build, fresh)
 
 
 @dataclass
@@ -66,7 +77,7 @@ class TwoBatches:
     batch2: LoadResult
 
 
-def two_batch_load(spark: SparkSession, source_dir: str, restamp: str = "changed") -> TwoBatches:
+def two_batch_load(spark: SparkSession, source_dir: str, restamp: str = "changed", fresh: bool = False) -> TwoBatches:
     """Batch 1: the old site's three layouts at ``FIRST_RUN``; batch 2: all four at ``SECOND_RUN``."""
 
     def build():
@@ -77,14 +88,14 @@ def two_batch_load(spark: SparkSession, source_dir: str, restamp: str = "changed
         b2 = load_batch(store, conformed_records(src, LAYOUTS), SECOND_RUN, restamp=restamp)
         return TwoBatches(store, b1, b2)
 
-    return _memo(spark, ("two_batch", source_dir, restamp), build)
+    return _memo(spark, ("two_batch", source_dir, restamp), build, fresh)
 
 
 def batch_warehouse(tb: TwoBatches, batch: int) -> Warehouse:
     return read_warehouse(tb.store, (tb.batch1 if batch == 1 else tb.batch2).version)
 
 
-def built_report(spark: SparkSession, source_dir: str) -> TableStore:
+def built_report(spark: SparkSession, source_dir: str, fresh: bool = False) -> TableStore:
     """Report store after a full build over the first load's warehouse."""
 
     def build():
@@ -93,7 +104,7 @@ def built_report(spark: SparkSession, source_dir: str) -> TableStore:
         refresh_report(loaded.warehouse, store)
         return store
 
-    return _memo(spark, ("built_report", source_dir), build)
+    return _memo(spark, ("built_report", source_dir), build, fresh)
 
 
 def report_after_batch1(spark: SparkSession, source_dir: str) -> TableStore:
@@ -114,7 +125,7 @@ class Refreshed:
     version: str
 
 
-def report_after_batch2(spark: SparkSession, source_dir: str) -> Refreshed:
+def report_after_batch2(spark: SparkSession, source_dir: str, fresh: bool = False) -> Refreshed:
     """A fork of the batch-1 report store, refreshed after batch 2 (two logged refreshes)."""
 
     def build():
@@ -123,10 +134,10 @@ def report_after_batch2(spark: SparkSession, source_dir: str) -> Refreshed:
         refresh_report(batch_warehouse(tb, 2), store)
         return Refreshed(store, store.latest().version)
 
-    return _memo(spark, ("report_b2", source_dir), build)
+    return _memo(spark, ("report_b2", source_dir), build, fresh)
 
 
-def report_after_idle_refresh(spark: SparkSession, source_dir: str) -> Refreshed:
+def report_after_idle_refresh(spark: SparkSession, source_dir: str, fresh: bool = False) -> Refreshed:
     """A fork of the batch-2 report, refreshed again with nothing loaded (three logged refreshes)."""
 
     def build():
@@ -135,10 +146,10 @@ def report_after_idle_refresh(spark: SparkSession, source_dir: str) -> Refreshed
         refresh_report(batch_warehouse(tb, 2), store)
         return Refreshed(store, store.latest().version)
 
-    return _memo(spark, ("report_idle", source_dir), build)
+    return _memo(spark, ("report_idle", source_dir), build, fresh)
 
 
-def report_after_reset(spark: SparkSession, source_dir: str) -> Refreshed:
+def report_after_reset(spark: SparkSession, source_dir: str, fresh: bool = False) -> Refreshed:
     """A fork of the batch-2 report, emptied with its log kept, then refreshed again."""
 
     def build():
@@ -148,10 +159,10 @@ def report_after_reset(spark: SparkSession, source_dir: str) -> Refreshed:
         refresh_report(batch_warehouse(tb, 2), store)
         return Refreshed(store, store.latest().version)
 
-    return _memo(spark, ("report_reset", source_dir), build)
+    return _memo(spark, ("report_reset", source_dir), build, fresh)
 
 
-def report_after_restart(spark: SparkSession, source_dir: str) -> Refreshed:
+def report_after_restart(spark: SparkSession, source_dir: str, fresh: bool = False) -> Refreshed:
     """A fork of the batch-1 report whose batch-2 refresh stops before logging, then reruns."""
 
     def build():
@@ -161,7 +172,7 @@ def report_after_restart(spark: SparkSession, source_dir: str) -> Refreshed:
         refresh_report(batch_warehouse(tb, 2), store)
         return Refreshed(store, store.latest().version)
 
-    return _memo(spark, ("report_restart", source_dir), build)
+    return _memo(spark, ("report_restart", source_dir), build, fresh)
 
 
 def batch1_report_state(spark: SparkSession, source_dir: str):

@@ -15,12 +15,9 @@ from functools import reduce
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomworks.functions import stamp_load_time
-from loomworks.operators.keys import range_partitions
 from loomworks.operators.constraints import check_constraints, violated_checks, violation_names
 from loomworks.operators.picks import pick_greatest
 from loomworks.operators.upsert import upsert
@@ -68,6 +65,12 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 def read_warehouse(store: TableStore, version: str | None = None) -> Warehouse:
     """The latest published warehouse of ``store`` (empty tables before the first load)."""
+    if version is None:
+        # One lookup for all tables: a load may publish a new version between two reads.
+        last = store.latest()
+        if last is None:
+            return empty_warehouse(store.spark)
+        version = last.version
     return Warehouse(**{n: store.read(n, SCHEMAS[n], version) for n in WAREHOUSE_TABLES})
 
 
@@ -158,7 +161,6 @@ def merge_facts(
     restamp="changed",
     combine="replace",
     target_empty: bool = False,
-    id_partitions: int | None = None,
 ) -> DataFrame:
     return upsert(
         current,
@@ -170,42 +172,13 @@ def merge_facts(
         restamp=restamp,
         combine=combine,
         target_empty=target_empty,
-        id_partitions=id_partitions,
     ).select(*FACT.fieldNames())
 
 
-def merge_craftsmen(dim: DataFrame, staged: DataFrame, run_ts, **options) -> DataFrame:
-    """Craftsmen matched on exact (name, email); address and birthday are updated."""
-    return merge_dimension(dim, staged, CRAFTSMEN, run_ts, **options)
-
-
-def merge_products(dim: DataFrame, staged: DataFrame, run_ts, **options) -> DataFrame:
-    """Products matched on exact (name, description, price); the type is updated."""
-    return merge_dimension(dim, staged, PRODUCTS, run_ts, **options)
-
-
-def merge_customers(dim: DataFrame, staged: DataFrame, run_ts, **options) -> DataFrame:
-    """Customers matched on exact (name, email); address and birthday are updated."""
-    return merge_dimension(dim, staged, CUSTOMERS, run_ts, **options)
-
-
-def merge_orders(fact: DataFrame, staged: DataFrame, dims: Warehouse, run_ts, **options) -> DataFrame:
-    """Facts matched on the three dimension ids and the creation date; completion date and
-    status are updated, even to NULL."""
-    return merge_facts(fact, fact_rows(staged, dims), run_ts, **options)
-
-
-def warehouse_checks(wh: Warehouse, tables: list[str] | None = None) -> DataFrame:
-    """Violation counts per table and check; a valid warehouse has only zeros.
-
-    ``tables`` limits the checks to the named tables (the fact's references to the dimensions
-    are checked whenever the fact is).
-    """
-    names = set(tables or WAREHOUSE_TABLES)
+def warehouse_checks(wh: Warehouse) -> DataFrame:
+    """Violation counts per table and check; a valid warehouse has only zeros."""
     parts = []
     for dim in DIMENSIONS:
-        if dim.name not in names:
-            continue
         df = wh.dimension(dim)
         parts.append(
             check_constraints(
@@ -216,8 +189,6 @@ def warehouse_checks(wh: Warehouse, tables: list[str] | None = None) -> DataFram
             )
         )
     f = wh.f_order
-    if "f_order" not in names:
-        return reduce(DataFrame.unionByName, parts)
     parts.append(
         check_constraints(
             f,
@@ -231,10 +202,7 @@ def warehouse_checks(wh: Warehouse, tables: list[str] | None = None) -> DataFram
             },
         )
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def latest_stamp(wh: Warehouse):
@@ -267,45 +235,33 @@ def load_batch(
     restamp: str = "changed",
     combine: str = "replace",
     epoch: int | None = None,
+    stream: str | None = None,
     stop_after: str | None = None,
 ) -> LoadResult:
     """Upsert one batch of order records into the warehouse published in ``store``.
 
     The run's tables go to a fresh version folder; they are validated and published together,
-    so readers see either the previous warehouse or the new one. ``stop_after`` names a table after
+    so readers see either the previous warehouse or the new one. ``run_ts`` must be later than all
+    earlier stamps; a micro-batch of a ``stream`` takes the next free one instead. ``stop_after`` names a table after
     which the run stops without publishing (used to exercise restarts).
     """
     published = store.latest() is not None
     current = read_warehouse(store)
     last = latest_stamp(current) if published else None
+    if last is not None and run_ts <= last and stream is not None:
+        run_ts = last + dt.timedelta(microseconds=1)
     if last is not None and run_ts <= last:
         raise LoadRejected(f"run_ts {run_ts} is not later than the warehouse's latest stamp {last}")
     version = store.new_version()
     staging = store.write(version, "staging", records.select(*RECORD_COLUMNS))
 
-    locations: dict[str, str] = {}
-
-    def publish(name: str, nxt: DataFrame, previous: DataFrame) -> DataFrame:
-        """Write ``nxt`` unless the batch stamped none of its rows: then it equals the previous
-        version's table, which the new version shares instead of rewriting."""
-        if published:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                if nxt.where(F.col(STAMP) == stamp_load_time(run_ts)).isEmpty():
-                    locations[name] = store.location(name)
-                    return previous
-                return store.write(version, name, nxt)
-            finally:
-                nxt.unpersist()
-        return store.write(version, name, nxt)
-
     # The rejects and the three dimensions are independent: their (small) jobs run side by side
     # from driver threads and share the cluster's cores.
     def merge(dim: Dimension) -> DataFrame:
         nxt = merge_dimension(
             current.dimension(dim), staging, dim, run_ts, restamp, combine, target_empty=not published
         )
-        return publish(dim.name, nxt, current.dimension(dim))
+        return store.write(version, dim.name, nxt)
 
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
         rejects_job = pool.submit(lambda: store.write(version, "rejects", load_rejects(staging)))
@@ -316,7 +272,8 @@ def load_batch(
         raise _Stopped(stop_after)
     dims = Warehouse(**written, f_order=current.f_order)
     facts = fact_rows(staging, dims)
-    written["f_order"] = publish(
+    written["f_order"] = store.write(
+        version,
         "f_order",
         merge_facts(
             current.f_order,
@@ -325,20 +282,15 @@ def load_batch(
             restamp,
             combine,
             target_empty=not published,
-            # Facts never outnumber the staged records, whose size is known from their files.
-            id_partitions=range_partitions(staging),
         ),
-        current.f_order,
     )
     wh = Warehouse(**written)
-    # Tables shared with the previous version were validated when it was published.
-    fresh = [n for n in WAREHOUSE_TABLES if n not in locations]
-    bad = violated_checks(warehouse_checks(wh, fresh)) if fresh else []
+    bad = violated_checks(warehouse_checks(wh))
     if bad:
         raise LoadRejected(f"warehouse constraints violated: {bad}")
     if stop_after == "f_order":
         raise _Stopped("f_order")
-    seq = store.commit(version, kind="load", run_ts=run_ts, epoch=epoch, tables=locations or None)
+    seq = store.commit(version, kind="load", run_ts=run_ts, epoch=epoch, stream=stream)
     return LoadResult(wh, rejects, staging, version, seq)
 
 

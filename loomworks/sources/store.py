@@ -4,9 +4,10 @@ Parquet tables cannot be updated in place, and overwriting a path that the same
 destroys it. So every run writes its tables into a fresh version folder and becomes visible only
 when one row naming that folder is appended to the store's commit log. Readers always open the
 latest committed version; a run that stops half way leaves an unreferenced folder behind and the
-previous version readable. A version may point at an earlier version's files for a table it
-left unchanged (the commit row maps table names to folders), so an unchanged table is not
-rewritten. One writer per store is assumed.
+previous version readable. One writer per store is assumed.
+
+A commit that publishes a micro-batch also names the stream it came from, since every stream numbers
+its batches from 0.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ COMMITS = T.StructType(
         T.StructField("run_ts", T.TimestampNTZType(), True),
         T.StructField("mark", T.TimestampNTZType(), True),
         T.StructField("epoch", T.LongType(), True),
-        T.StructField("tables", T.MapType(T.StringType(), T.StringType()), True),
+        T.StructField("stream", T.StringType(), True),
     ]
 )
 
@@ -39,15 +40,16 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits_path = f"{self.root}/_commits"
-        self._by_version: dict[str, Row] = {}
 
     def commits(self) -> DataFrame:
         """The commit log, oldest first; empty if nothing was published yet."""
         try:
-            df = self.spark.read.schema(COMMITS).parquet(self.commits_path)
-        except AnalysisException:
-            df = self.spark.createDataFrame([], COMMITS)
-        return df
+            return self.spark.read.schema(COMMITS).parquet(self.commits_path)
+        except AnalysisException as error:
+            # Any other error must not pass for an empty store, or ids would start anew.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], COMMITS)
 
     def latest(self) -> Row | None:
         rows = self.commits().orderBy(F.col("seq").desc()).limit(1).collect()
@@ -74,16 +76,12 @@ class TableStore:
         run_ts: dt.datetime | None = None,
         mark: dt.datetime | None = None,
         epoch: int | None = None,
-        tables: dict[str, str] | None = None,
+        stream: str | None = None,
     ) -> int:
-        """Publish ``version``; returns its sequence number (1 for the first commit).
-
-        ``tables`` maps table names to the folders holding them when some are shared with an
-        earlier version; other tables are read from ``<version>/<name>``.
-        """
+        """Publish ``version``; returns its sequence number (1 for the first commit)."""
         last = self.latest()
         seq = 1 if last is None else last.seq + 1
-        row = [(seq, version, kind, run_ts, mark, epoch, tables)]
+        row = [(seq, version, kind, run_ts, mark, epoch, stream)]
         self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append").parquet(
             self.commits_path
         )
@@ -102,42 +100,15 @@ class TableStore:
         log.coalesce(1).write.mode("errorifexists").parquet(other.commits_path)
         return other
 
-    def has_epoch(self, epoch: int) -> bool:
-        """Whether a micro-batch with this id was already published (replays are skipped)."""
-        return not self.commits().where(F.col("epoch") == epoch).isEmpty()
+    def has_epoch(self, stream: str, epoch: int) -> bool:
+        """Whether this micro-batch of ``stream`` was already published (replays are skipped)."""
+        return not self.commits().where((F.col("stream") == stream) & (F.col("epoch") == epoch)).isEmpty()
 
-    def location(self, name: str, version: str | None = None) -> str | None:
-        """Folder of table ``name`` in ``version`` (default: the latest commit); None if unpublished."""
+    def read(self, name: str, schema: T.StructType, version: str | None = None) -> DataFrame:
+        """A table of ``version`` (default: the latest commit); empty if nothing is published."""
         if version is None:
             last = self.latest()
-        else:
-            last = self._commit_of(version)
             if last is None:
-                return f"{version}/{name}"
-        if last is None:
-            return None
-        if last.tables and name in last.tables:
-            return last.tables[name]
-        return f"{last.version}/{name}"
-
-    def _commit_of(self, version: str) -> Row | None:
-        """The latest commit row naming ``version`` (cached: published rows never change)."""
-        if version not in self._by_version:
-            rows = (
-                self.commits()
-                .where(F.col("version") == version)
-                .orderBy(F.col("seq").desc())
-                .limit(1)
-                .collect()
-            )
-            if not rows:
-                return None
-            self._by_version[version] = rows[0]
-        return self._by_version[version]
-
-    def read(self, name: str, schema: T.StructType, version: str | None = None) -> DataFrame:
-        """A table of ``version`` (default: the latest commit); empty if nothing is published."""
-        path = self.location(name, version)
-        if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+                return self.spark.createDataFrame([], schema)
+            version = last.version
+        return self.spark.read.schema(schema).parquet(f"{version}/{name}")

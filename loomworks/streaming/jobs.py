@@ -42,15 +42,15 @@ def dedup_stream(stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(output)
 
 
-def publish_complete(store: TableStore, name: str) -> Callable[[DataFrame, int], None]:
+def publish_complete(store: TableStore, name: str, stream: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` sink that publishes each micro-batch's complete result as a version."""
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if store.has_epoch(epoch):
+        if store.has_epoch(stream, epoch):
             return
         version = store.new_version()
         store.write(version, name, batch)
-        store.commit(version, kind="stream", epoch=epoch)
+        store.commit(version, kind="stream", epoch=epoch, stream=stream)
 
     return sink
 
@@ -60,7 +60,8 @@ def running_aggregate(
 ) -> DataFrame:
     """Run a streaming aggregation in complete mode and return its final published table."""
     _use_rocksdb(aggregated.sparkSession)
-    _run(aggregated.writeStream.outputMode("complete").foreachBatch(publish_complete(store, name)), checkpoint)
+    sink = publish_complete(store, name, checkpoint)
+    _run(aggregated.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
     return store.read(name, aggregated.schema)
 
 
@@ -99,15 +100,18 @@ def load_stream(
 
     Attributes and statuses merge as the greatest tuple (``combine='greatest'``), so the result
     does not depend on how the input is split or ordered, and re-applying a record changes
-    nothing. Each store records the micro-batch id it published; a replayed batch skips the steps
-    already done.
+    nothing. Each store records the micro-batch it published, by checkpoint and number; a replayed
+    batch skips the steps already done. So several streams may feed one warehouse, and a lost
+    checkpoint costs time, not rows.
     """
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if not warehouse.has_epoch(epoch):
-            load_batch(warehouse, batch.distinct(), clock(epoch), combine="greatest", epoch=epoch)
-        if report is not None and not report.has_epoch(epoch):
-            refresh_report(read_warehouse(warehouse), report, epoch=epoch)
+        if not warehouse.has_epoch(checkpoint, epoch):
+            load_batch(
+                warehouse, batch.distinct(), clock(epoch), combine="greatest", epoch=epoch, stream=checkpoint
+            )
+        if report is not None and not report.has_epoch(checkpoint, epoch):
+            refresh_report(read_warehouse(warehouse), report, epoch=epoch, stream=checkpoint)
 
     _run(records.writeStream.foreachBatch(sink), checkpoint)
 

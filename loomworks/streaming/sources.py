@@ -16,27 +16,29 @@ def table_stream(
     spark: SparkSession,
     location: str,
     table: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``table`` arriving in folder ``location``.
-
-    ``file_glob`` selects the table's files when the folder holds other tables too.
-    """
+    """Stream the Parquet files of ``table`` arriving in folder ``location``."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(location)
 
 
+def exported_table(folder: str, table: str) -> str:
+    """Where to stream ``<table>.parquet`` in ``folder`` from, be it one file or a folder of parts.
+
+    A stream takes a single file only by way of a pattern; this one matches nothing else.
+    """
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
+
+
 def export_folder_streams(
     spark: SparkSession, folder: str, layouts=LAYOUTS
 ) -> dict[str, DataFrame]:
     """Streams of the layouts' order tables found as ``<table>.parquet`` in ``folder``."""
     return {
-        lay: table_stream(spark, folder, ORDER_TABLE[lay], file_glob=f"{ORDER_TABLE[lay]}.parquet")
+        lay: table_stream(spark, exported_table(folder, ORDER_TABLE[lay]), ORDER_TABLE[lay])
         for lay in layouts
     }
 

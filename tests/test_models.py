@@ -61,7 +61,9 @@ def test_completion_model_beats_the_mean_on_held_out_orders(spark, sf001):
     assert mae < mean_mae
     assert mae <= 1.05 * median_mae
     open_orders = jobs.completion_time_model(spark, sf001)
-    assert open_orders.count() == wh.f_order.where("order_completion_date is null").count()
+    assert open_orders.count() == wh.f_order.where(
+        "order_completion_date is null and order_status in ('created', 'in progress', 'delivery')"
+    ).count()
 
 
 def test_segments_cover_every_customer_once(spark, sf001):

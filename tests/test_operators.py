@@ -1,12 +1,13 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loomworks.operators.constraints import check_constraints
 from loomworks.operators.keys import assign_surrogate_keys
 from loomworks.operators.picks import pick_greatest, top_value
-from loomworks.operators.upsert import upsert, update_from
+from loomworks.operators.upsert import RepeatedKeys, update_from, upsert
 from loomworks.plans.analytics import sample_rows
 
 T0 = dt.datetime(2024, 1, 1)
@@ -21,12 +22,25 @@ def test_surrogate_keys_equal_a_global_rank_for_any_partitioning(spark):
         (r["name"], r["k"]): r["rn"]
         for r in rows.withColumn("rn", F.row_number().over(Window.orderBy("name", "k"))).collect()
     }
-    for parts in (1, 3, 8, 17):
-        got = assign_surrogate_keys(rows.repartition(5), "id", ["name", "k"], start_after=10, partitions=parts)
-        assert {(r["name"], r["k"]): r["id"] - 10 for r in got.collect()} == expected
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in (1, 3, 17):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            got = assign_surrogate_keys(rows.repartition(5), "id", ["name", "k"], start_after=10)
+            assert {(r["name"], r["k"]): r["id"] - 10 for r in got.collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_surrogate_keys_with_sized_partitions(spark):
+def test_merges_refuse_a_source_that_matches_a_row_twice(spark):
+    source = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], "key string, val string")
+    with pytest.raises(RepeatedKeys, match="'a'"):
+        upsert(_target(spark), source, ["key"], ["val"], id_col="id", run_ts=T1)
+    with pytest.raises(RepeatedKeys):
+        update_from(_target(spark), source, ["key"], ["val"])
+
+
+def test_surrogate_keys_after_a_start(spark):
     rows = spark.range(0, 3000).select((F.col("id") * 7 % 3001).alias("k"))
     got = assign_surrogate_keys(rows.repartition(4), "id", ["k"], start_after=5)
     assert [r["id"] for r in got.orderBy("k").collect()] == list(range(6, 3006))

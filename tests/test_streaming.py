@@ -5,12 +5,13 @@ import os
 from pyspark.sql import functions as F
 
 from loomworks.plans import jobs, scenarios as sc
-from loomworks.schemas import RECORD_COLUMNS
-from loomworks.sources.layouts import LAYOUTS, ORDER_TABLE
+from loomworks.plans.warehouse import load_batch
+from loomworks.schemas import RECORD_COLUMNS, SOURCE_SCHEMAS
+from loomworks.sources.layouts import LAYOUTS, ORDER_TABLE, conformed_records
 from loomworks.sources.store import TableStore
 from loomworks.sources.tables import read_sources
 from loomworks.streaming import jobs as sj
-from loomworks.streaming.sources import record_stream, table_stream
+from loomworks.streaming.sources import exported_table, record_stream, table_stream
 
 
 def split_into_files(df, folder, parts, seed=7):
@@ -98,7 +99,34 @@ def test_streamed_report_equals_a_full_build(spark, sf0001):
     assert full.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
 
 
-def test_stream_load_resumes_and_ignores_replayed_batches(spark, sf0001, scratch):
+def test_streams_with_checkpoints_of_their_own_feed_one_warehouse(spark, sf0001, scratch):
+    import datetime as dt
+
+    base = f"{scratch}/two-streams"
+    store, statics = TableStore(spark, f"{base}/warehouse"), read_sources(spark, sf0001)
+    for layout in ("wide", "external"):
+        stream = table_stream(spark, exported_table(sf0001, ORDER_TABLE[layout]), ORDER_TABLE[layout])
+        sj.load_stream(
+            record_stream({layout: stream}, statics), store, f"{base}/{layout}", clock=lambda e: sc.FIRST_RUN + dt.timedelta(seconds=e)
+        )
+    batch = TableStore(spark, f"{base}/batch")
+    load_batch(batch, conformed_records(statics, ["wide", "external"]), sc.FIRST_RUN)
+    streamed, expected = sj.facts_by_natural_key(store), sj.facts_by_natural_key(batch)
+    assert streamed.count() == expected.count() > 0
+    assert streamed.exceptAll(expected).isEmpty()
+
+
+def test_jobs_stream_tables_stored_as_folders_of_parts(spark, sf0001, scratch):
+    folder = f"{scratch}/parts"
+    for table in SOURCE_SCHEMAS:
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    for job in (jobs.stream_dedup_wide_orders, jobs.stream_status_counts):
+        parts, single = job(spark, folder), job(spark, sf0001)
+        assert parts.count() == single.count() > 0
+        assert parts.exceptAll(single).isEmpty()
+
+
+def test_stream_load_resumes_and_replays_change_nothing(spark, sf0001, scratch):
     import datetime as dt
 
     base = f"{scratch}/stream-resume"
@@ -123,14 +151,11 @@ def test_stream_load_resumes_and_ignores_replayed_batches(spark, sf0001, scratch
     assert store.commits().count() == first_epochs + 1
     result = sorted(map(tuple, sj.facts_by_natural_key(store).collect()), key=repr)
 
-    # Replaying every micro-batch (a fresh checkpoint numbers them again from 0) changes nothing.
+    # With a lost checkpoint everything is loaded again, which leaves the facts as they are.
     run(f"{base}/ckpt-replay")
-    assert store.commits().count() == first_epochs + 1
+    assert store.commits().count() > first_epochs + 1
     assert sorted(map(tuple, sj.facts_by_natural_key(store).collect()), key=repr) == result
 
-    from loomworks.plans.warehouse import load_batch
-    from loomworks.sources.layouts import conformed_records
-
     batch_store = TableStore(spark, f"{base}/batch")
     load_batch(batch_store, conformed_records(statics, ["wide"]), sc.FIRST_RUN)
     assert sorted(map(tuple, sj.facts_by_natural_key(batch_store).collect()), key=repr) == result
