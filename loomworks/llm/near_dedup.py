@@ -86,12 +86,15 @@ def _signed(texts: DataFrame, kind: str) -> DataFrame:
 
 
 def _with_sets(texts: DataFrame, kind: str) -> DataFrame:
+    """``doc, family, blocks`` and the document's ``shingles`` in place of its text."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles.tobytes() for shingles in shingle_sets(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(found, pa.binary())], ["doc", "shingles"])
+            names = ["doc", "family", "blocks"]
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(found, pa.binary())], [*names, "shingles"])
 
-    return texts.mapInArrow(sets, f"doc {kind}, shingles binary")
+    return texts.mapInArrow(sets, f"doc {kind}, family {kind}, blocks int, shingles binary")
 
 
 def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -131,14 +134,13 @@ def _links(docs: list, sets: list[np.ndarray], percent: int) -> list[tuple]:
 
 
 def _links_within(families: DataFrame, percent: int, kind: str) -> DataFrame:
-    """Links ``src, dst`` that join all similar documents of a family, from ``doc, family, shingles``.
+    """Links ``src, dst`` that join all similar documents of a family, from ``doc, family, blocks, shingles``.
 
     A large family is cut into blocks, and each two of them are compared in a task of their own.
     """
-    size = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)))
-    pairs = families.join(size, "family").withColumn("own", own).withColumn("other", other)
+    pairs = families.withColumn("own", own).withColumn("other", other)
 
     def compared(group: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
@@ -191,10 +193,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     families = connected_components(nodes, star_edges(postings, ["token"])).select(
         F.col("node").alias("doc"), F.col("component").alias("family")
     )
-    several = families.groupBy("family").agg(F.count("*").alias("n")).where("n > 1").select("family")
-    families = checkpointed(families.join(several, "family"))
-    sets = _with_sets(texts.join(families.select("doc"), "doc", "left_semi"), kind)
-    links = _links_within(sets.join(families, "doc"), percent, kind)
+    several = (
+        families.groupBy("family").agg(F.count("*").alias("n")).where("n > 1")
+        .select("family", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    )
+    # The families grow with the corpus: a plan that broadcasts them while they are few would not hold.
+    families = checkpointed(families.join(several, "family")).hint("merge")
+    links = _links_within(_with_sets(texts.join(families, "doc"), kind), percent, kind)
     groups = connected_components(nodes, links).select(F.col("node").alias("first"), "component")
 
     named = classes.select("print", "n_shingles", "first").join(groups, "first", "left")
