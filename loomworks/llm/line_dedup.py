@@ -150,7 +150,8 @@ def drop_repeated_lines(
     doc_type = texts.schema["doc"].dataType.simpleString()
     suspected = checkpointed(texts.mapInArrow(suspects, f"doc {doc_type}, line binary"))
     # distinct(): a document may come in several rows of one doc_id.
-    repeated = (
+    # Its own table, so that the join below shuffles both sides and Spark can split a frequent line.
+    repeated = checkpointed(
         suspected.distinct()
         .groupBy("line")
         .agg(F.count("*").alias("n"), F.max("doc").alias("keeper"))
