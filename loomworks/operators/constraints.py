@@ -50,8 +50,9 @@ def check_constraints(
         counts = df.agg(
             *[null_rows(df, cols).cast("long").alias(name) for name, cols in not_null.items()]
         )
-        for name in not_null:
-            parts.append(_labelled(table, name, counts.select(F.col(name).alias("v"))))
+        # One row turned into one per check, so the table is read once for all of them.
+        named = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("violations")) for n in not_null])
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.inline(named)))
     for name, cols in (unique or {}).items():
         parts.append(_labelled(table, name, duplicate_rows(df, cols)))
     for name, (col, parent, parent_col) in (references or {}).items():

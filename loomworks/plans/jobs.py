@@ -533,3 +533,96 @@ def report_refresh_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit of the batch-2 refresh: report rows inserted, removed or changed, per column."""
     before = sc.batch1_report_state(spark, source_dir).report
     return rpt.report_changes(before, refresh_report_incremental(spark, source_dir))
+
+
+# ------------------------------------------------------------------- upkeep and tracing
+
+
+def validate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Constraint checks on the refreshed report and its load log; all counts are zero."""
+    store = sc.report_after_batch2(spark, source_dir, fresh=True).store
+    return rpt.report_checks(rpt.report_store_state(store).report, rpt.load_log(store))
+
+
+def set_up_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set-up on an empty store, and again after two refreshes, when the load log must survive."""
+    tb = sc.two_batch_load(spark, source_dir)
+    store = TableStore(spark, workspace(spark, "report-set-up"))
+    rows = [(1, *outcome) for outcome in rpt.set_up_report(store)]
+    for batch in (1, 2):
+        rpt.refresh_report(sc.batch_warehouse(tb, batch), store)
+    rows += [(2, *outcome) for outcome in rpt.set_up_report(store)]
+    return spark.createDataFrame(rows, "run int, table_name string, outcome string, rows_before long, rows_after long")
+
+
+def report_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of all customer-months over a first build, batch 2's refresh and an idle one."""
+    from loomworks.plans.history import record_history, report_versions
+
+    tb = sc.two_batch_load(spark, source_dir)
+    reports = TableStore(spark, workspace(spark, "report-versions"))
+    history = TableStore(spark, workspace(spark, "report-history"))
+    for batch in (1, 2, 2):
+        rpt.refresh_report(sc.batch_warehouse(tb, batch), reports)
+        record_history(reports, history)
+    return report_versions(history)
+
+
+def craftsman_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The craftsman report built after batch 1 and refreshed after batch 2."""
+    from loomworks.plans.craftsman_report import refresh_craftsman_report
+
+    tb = sc.two_batch_load(spark, source_dir)
+    store = TableStore(spark, workspace(spark, "craftsman-report"))
+    refresh_craftsman_report(sc.batch_warehouse(tb, 1), store)
+    return refresh_craftsman_report(sc.batch_warehouse(tb, 2), store)
+
+
+def merge_near_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact after customers who differ only in spelling were merged."""
+    from loomworks.plans.merging import merge_customers
+
+    warehouse = sc.first_load(spark, source_dir).store.fork(workspace(spark, "warehouse-merged"))
+    reports = sc.built_report(spark, source_dir).fork(workspace(spark, "report-merged"))
+    return merge_customers(warehouse, reports, sc.SECOND_RUN).f_order
+
+
+def merge_refusals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse rows that several rows of batch 2 match; batch 2 is loaded only if there are none."""
+    from loomworks.plans.tracing import rows_matched_twice
+    from loomworks.plans.warehouse import load_batch, read_warehouse
+
+    tb = sc.two_batch_load(spark, source_dir)
+    store = tb.store.fork(workspace(spark, "warehouse-refusing"), upto=tb.batch1.seq)
+    records = checkpointed(conformed_records(read_sources(spark, source_dir), LAYOUTS))
+    refused = checkpointed(rows_matched_twice(records, read_warehouse(store)))
+    if refused.isEmpty():
+        load_batch(store, records, sc.SECOND_RUN)
+    return refused
+
+
+def order_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each source order with its warehouse facts, or the reason it has none."""
+    from loomworks.plans import tracing
+
+    return tracing.order_lineage(_src(spark, source_dir), _wh(spark, source_dir))
+
+
+def source_id_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sites' own customer, craftsman and product ids with their warehouse ids."""
+    from loomworks.plans import tracing
+
+    return tracing.source_id_map(_src(spark, source_dir), _wh(spark, source_dir))
+
+
+def stream_late_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bought site's orders and customers as two streams, joined whichever comes first."""
+    from loomworks.streaming import jobs as sj
+    from loomworks.streaming.sources import exported_table, table_stream
+
+    configure(spark)
+    ws = workspace(spark, "stream-late-customers")
+    orders, customers = (
+        table_stream(spark, exported_table(source_dir, name), name) for name in ("ext_orders", "ext_customers")
+    )
+    return sj.append_stream(sj.late_customer_records(orders, customers), f"{ws}/out", f"{ws}/checkpoint")

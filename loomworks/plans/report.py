@@ -20,7 +20,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomworks.functions import days_between, greatest_of, month_label
+from loomworks.functions import days_between, greatest_of, month_label, stamp_load_time
 from loomworks.functions.aggregates import (
     STATUS_COLUMNS,
     average_price,
@@ -310,6 +310,68 @@ def reset_report(store: TableStore) -> None:
     store.commit(version, kind="reset")
 
 
+class LoadLogExists(RuntimeError):
+    """A load log can't be created where there is one already."""
+
+
+def create_load_log(store: TableStore) -> None:
+    """Start an empty load log; an existing one is left as it is and raises an error."""
+    if not store.commits().where(F.col("kind").isin("log", "refresh")).isEmpty():
+        raise LoadLogExists(f"{store.root} has a load log")
+    store.commit(store.latest().version, kind="log")
+
+
+def set_up_report(store: TableStore) -> list[tuple[str, str, int, int]]:
+    """Create the report anew and empty, then its load log unless there is one.
+
+    Returns ``(table, outcome, rows before, rows after)`` for both. The outcome is ``created``,
+    ``recreated``, or ``refused`` for a log that was there before.
+    """
+    existed = store.latest() is not None
+    before = report_store_state(store).report.count()
+    logged = load_log(store).count()
+    reset_report(store)
+    try:
+        create_load_log(store)
+        log_outcome = "created"
+    except LoadLogExists:
+        log_outcome = "refused"
+    return [
+        ("report", "recreated" if existed else "created", before, report_store_state(store).report.count()),
+        ("load_log", log_outcome, logged, load_log(store).count()),
+    ]
+
+
+def remove_customers(store: TableStore, customers: DataFrame) -> None:
+    """Publish the report and its quarantine without the rows of ``customers``; the log stays."""
+    state = report_store_state(store)
+    version = store.new_version()
+    store.write(version, "report", state.report.join(customers, "customer_id", "left_anti").select(*REPORT_COLUMNS))
+    held = state.quarantine.join(customers, "customer_id", "left_anti").select(*QUARANTINE.fieldNames())
+    store.write(version, "quarantine", held)
+    store.commit(version, kind="removal")
+
+
+def report_checks(report: DataFrame, log: DataFrame) -> DataFrame:
+    """Violations of the report's and the load log's constraints, with the rows each check read."""
+    required = [f.name for f in REPORT.fields if not f.nullable]
+    checks = check_constraints(
+        report,
+        "report",
+        not_null={f"null_{c}": [c] for c in required},
+        unique={"duplicate_id": ["id"], "duplicate_key": REPORT_KEY},
+    ).unionByName(
+        check_constraints(
+            log, "load_log", not_null={"null_id": ["id"], f"null_{STAMP}": [STAMP]}, unique={"duplicate_id": ["id"]}
+        )
+    )
+    rows = F.count(F.lit(1)).alias("rows_checked")
+    sizes = report.agg(rows).withColumn("table_name", F.lit("report")).unionByName(
+        log.agg(rows).withColumn("table_name", F.lit("load_log"))
+    )
+    return checks.join(sizes, "table_name").select("table_name", "check_name", "rows_checked", "violations")
+
+
 def advance_high_water_mark(delta: DataFrame, previous: dt.datetime) -> dt.datetime:
     """The mark a refresh logs: the latest of the four stamps over the selected rows, or
     ``previous`` when nothing was selected, so no row is skipped or selected twice."""
@@ -341,7 +403,7 @@ def merge_report(
 
 
 class ReportRejected(RuntimeError):
-    """A refresh gave a report with repeated ids or customer-months, and published nothing."""
+    """A refresh gave a report or log that breaks its constraints, and published nothing."""
 
 
 @dataclass
@@ -400,9 +462,9 @@ def refresh_report(
         report, quarantine = merge_report(state.report, state.quarantine, valid, held, affected)
     report = store.write(version, "report", report)
     quarantine = store.write(version, "quarantine", quarantine)
-    bad = violated_checks(
-        check_constraints(report, "report", {"null_id": ["id"]}, {"duplicate_id": ["id"], "duplicate_key": REPORT_KEY})
-    )
+    log = load_log(store)
+    entry = log.agg((F.count(F.lit(1)) + 1).alias("id"), stamp_load_time(new_mark).alias(STAMP))
+    bad = violated_checks(report_checks(report, log.unionByName(entry)))
     if bad:
         raise ReportRejected(f"report constraints violated: {bad}")
     if not stop_before_log:

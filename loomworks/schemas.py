@@ -162,6 +162,22 @@ QUARANTINE = struct(
     T.StructField("violations", T.ArrayType(T.StringType(), False), False),
 )
 
+CRAFTSMAN_REPORT = struct(
+    T.StructField("id", T.LongType()),
+    T.StructField("craftsman_id", T.LongType()),
+    T.StructField("craftsman_name", T.StringType()),
+    T.StructField("craftsman_email", T.StringType()),
+    T.StructField("report_period", T.StringType()),
+    T.StructField("craftsman_money", T.DecimalType(15, 2)),
+    T.StructField("platform_money", T.LongType()),
+    T.StructField("count_order", T.LongType()),
+    T.StructField("count_customers", T.LongType()),
+    T.StructField("avg_price_order", T.DecimalType(10, 2)),
+    T.StructField("median_time_order_completed", T.DecimalType(10, 1)),
+    T.StructField("count_order_done", T.LongType()),
+    T.StructField("top_product_category", T.StringType()),
+)
+
 LOAD_LOG = struct(
     T.StructField("id", T.LongType(), False),
     T.StructField(STAMP, T.TimestampNTZType(), False),

@@ -37,8 +37,31 @@ def dedup_stream(stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
     The file sink commits each micro-batch atomically through its metadata log, so a restart
     neither loses nor repeats rows.
     """
+    return append_stream(stream.dropDuplicates(), output, checkpoint)
+
+
+def late_customer_records(orders: DataFrame, customers: DataFrame, salts: int = 8) -> DataFrame:
+    """Distinct order records from streams of orders and of their customers, in any order of arrival.
+
+    Both sides are kept as state without a time limit, so an order waits for its customer however
+    late they come. A busy customer's orders are spread over ``salts`` state partitions; each
+    customer is kept once in all of them.
+    """
+    known = F.col("customer_id").isNotNull()
+    orders = orders.where(known).dropDuplicates()
+    customers = customers.where(known).dropDuplicates()
+    salt = F.pmod(F.xxhash64("order_id", "product_id", "order_created_date"), F.lit(salts)).cast("int")
+    return (
+        orders.withColumn("salt", salt)
+        .join(customers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), ["customer_id", "salt"])
+        .select(*RECORD_COLUMNS)
+    )
+
+
+def append_stream(stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Append a stream's rows to Parquet files, each micro-batch exactly once, and read them back."""
     _use_rocksdb(stream.sparkSession)
-    _run(stream.dropDuplicates().writeStream.format("parquet").option("path", output), checkpoint)
+    _run(stream.writeStream.format("parquet").option("path", output), checkpoint)
     return stream.sparkSession.read.schema(stream.schema).parquet(output)
 
 
