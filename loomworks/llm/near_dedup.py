@@ -8,7 +8,9 @@ agrees with such a document often enough shares one of those (prefix filter).
 
 Copies of one set are represented by one document. Documents joined by postings form families,
 mostly small, within which full sets are compared exactly, in blocks of bounded size. A block gives
-back one link for each document that it joins to others, not all pairs.
+back one link for each document that it joins to others, not all pairs. All blocks of a family hold
+the same few anchors, which mostly join them into one group; only documents outside the largest
+group are then compared with other blocks.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomworks.llm.text import mix, read_table, slices, small_batches, text_bytes, windows, words_of
@@ -33,6 +35,8 @@ MIN_MATCHES = 18
 # Documents of a family that one task compares with as many others, and shingles it takes at once.
 BLOCK = 1024
 MATRIX_COLUMNS = 4096
+# Documents of a large family that are compared with all others, on average.
+ANCHORS = 16
 
 _random = np.random.default_rng(11)
 _FACTORS = (_random.integers(0, 1 << 32, COORDINATES, np.uint32) | np.uint32(1))[:, None]
@@ -85,16 +89,17 @@ def _signed(texts: DataFrame, kind: str) -> DataFrame:
     return texts.mapInArrow(signed, f"doc {kind}, n_shingles long, print binary, tokens array<long>")
 
 
-def _with_sets(texts: DataFrame, kind: str) -> DataFrame:
-    """``doc, family, blocks`` and the document's ``shingles`` in place of its text."""
+def _with_sets(rows: DataFrame) -> DataFrame:
+    """``rows`` with the sorted ``shingles`` of each document in place of its ``text``."""
+    names = [name for name in rows.columns if name != "text"]
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles.tobytes() for shingles in shingle_sets(batch["text"])]
-            names = ["doc", "family", "blocks"]
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(found, pa.binary())], [*names, "shingles"])
 
-    return texts.mapInArrow(sets, f"doc {kind}, family {kind}, blocks int, shingles binary")
+    schema = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in names)
+    return rows.mapInArrow(sets, f"{schema}, shingles binary")
 
 
 def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -133,28 +138,62 @@ def _links(docs: list, sets: list[np.ndarray], percent: int) -> list[tuple]:
     return out
 
 
-def _links_within(families: DataFrame, percent: int, kind: str) -> DataFrame:
-    """Links ``src, dst`` that join all similar documents of a family, from ``doc, family, blocks, shingles``.
-
-    A large family is cut into blocks, and each two of them are compared in a task of their own.
-    """
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)))
-    pairs = families.withColumn("own", own).withColumn("other", other)
+def _compared(sets: DataFrame, places: Column, percent: int) -> DataFrame:
+    """Links ``src, dst`` that join all similar documents of a ``family`` that share one of their ``places``."""
 
     def compared(group: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
-        links = _links(group["doc"].to_pylist(), sets, percent)
+        shingles = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
+        links = _links(group["doc"].to_pylist(), shingles, percent)
         kinds = group.schema.field("doc").type
         return pa.table({"src": pa.array([a for a, _ in links], kinds), "dst": pa.array([b for _, b in links], kinds)})
 
+    kind = sets.schema["doc"].dataType.simpleString()
     return (
-        pairs.select("doc", "shingles", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .groupBy("family", "low", "high")
+        sets.select("doc", "shingles", "family", F.explode(places).alias("place"))
+        .groupBy("family", "place")
         .applyInArrow(compared, f"src {kind}, dst {kind}")
     )
 
 
+def _numbers(n: str) -> Column:
+    return F.sequence(F.lit(0), F.col(n) - 1)
+
+
+def _own(n: str) -> Column:
+    return F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
+
+
+def _groups_within(nodes: DataFrame, texts: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """``node, component`` by the similarity of full sets, from families ``doc, family, blocks``.
+
+    Every document meets its own block and the anchors. Whoever is not in the family's largest
+    group after that meets all blocks, so no two similar documents stay apart.
+    """
+    anchor = F.pmod(F.xxhash64("doc", F.lit("anchor")), F.col("blocks") * BLOCK) < ANCHORS
+    places = F.when(anchor, _numbers("blocks")).otherwise(F.array(_own("blocks")))
+    groups = connected_components(nodes, _compared(_with_sets(texts.join(families, "doc")), places, percent))
+
+    large = families.where("blocks > 1").join(groups.withColumnRenamed("node", "doc"), "doc")
+    sizes = large.groupBy("family", "component").agg(F.count("*").alias("n"))
+    apart = checkpointed(
+        sizes.groupBy("family")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), (F.sum("n") - F.max("n")).alias("n"))
+        .where("n > 0")
+        .select("family", "largest", F.ceil(F.col("n") / BLOCK).cast("int").alias("others"))
+    )
+    if apart.isEmpty():
+        return groups
+    outside = (F.col("component") != F.col("largest")).alias("outside")
+    rows = checkpointed(large.join(apart, "family").select("doc", "family", "blocks", "others", outside)).hint("merge")
+    pair = lambda block, other: F.struct(block.alias("block"), other.alias("other"))
+    met = F.transform(_numbers("others"), lambda other: pair(_own("blocks"), other))
+    meets = F.transform(_numbers("blocks"), lambda block: pair(block, _own("others")))
+    places = F.when(F.col("outside"), F.array_union(met, meets)).otherwise(met)
+    links = _compared(_with_sets(texts.join(rows, "doc")), places, percent)
+    known = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+    return connected_components(nodes, known.unionByName(links))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -199,8 +238,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     )
     # The families grow with the corpus: a plan that broadcasts them while they are few would not hold.
     families = checkpointed(families.join(several, "family")).hint("merge")
-    links = _links_within(_with_sets(texts.join(families, "doc"), kind), percent, kind)
-    groups = connected_components(nodes, links).select(F.col("node").alias("first"), "component")
+    groups = _groups_within(nodes, texts, families, percent).withColumnRenamed("node", "first")
 
     named = classes.select("print", "n_shingles", "first").join(groups, "first", "left")
     component = F.coalesce("component", "first", "doc")

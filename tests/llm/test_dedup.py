@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from loomworks.llm.line_dedup import drop_repeated_lines
 from loomworks.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -55,8 +57,10 @@ def groups(docs, percent):
     return {doc: (len(sets[doc]), label[doc]) for doc in sets}
 
 
-def test_near_duplicates_match_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("anchors", [0, 2])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, anchors):
     monkeypatch.setattr("loomworks.llm.near_dedup.BLOCK", 8)  # so that families fill several blocks
+    monkeypatch.setattr("loomworks.llm.near_dedup.ANCHORS", anchors)
     texts = list(ODD_TEXTS)
     for seed in range(12):
         words = prose(120, seed).split()
