@@ -87,7 +87,8 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     scale = SUPPORT / _share_within(chi_square_quantile(SUPPORT, size), size + 2)
     for _ in range(CONCENTRATION_STEPS):
         far = rows.join(model, "group").select("group", "x", _distance().alias("d"))
-        limits = far.groupBy("group").agg(F.percentile_approx("d", SUPPORT, 1000).alias("limit"))
+        # Its own table, so that Spark knows its size and needn't bring a large group into one task.
+        limits = checkpointed(far.groupBy("group").agg(F.percentile_approx("d", SUPPORT, 1000).alias("limit")))
         model = checkpointed(_estimates(far.join(limits, "group").where("d <= limit"), scale))
     return model
 
