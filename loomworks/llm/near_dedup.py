@@ -16,6 +16,7 @@ group are then compared with other blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,8 @@ from loomworks.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 COORDINATES = 32
-# Two sets with a similarity of 0.85 agree on 27 of 32 coordinates on average, and on fewer than
-# 18 once in 50,000 pairs.
-MIN_MATCHES = 18
+# Share of the pairs just similar enough that may agree on too few coordinates to be compared.
+MISSED = 1 / 50_000
 # Documents of a family that one task compares with as many others, and shingles it takes at once.
 BLOCK = 1024
 MATRIX_COLUMNS = 4096
@@ -43,6 +43,19 @@ _FACTORS = (_random.integers(0, 1 << 32, COORDINATES, np.uint32) | np.uint32(1))
 _SHIFTS = _random.integers(0, 1 << 32, COORDINATES, np.uint32)[:, None]
 
 
+def least_matches(percent: int) -> int:
+    """Coordinates on which two sets with a similarity of ``percent`` agree, but for a share of ``MISSED``.
+
+    That share is larger below 29 percent, where some pairs agree on no coordinate at all.
+    """
+    p, fewer = percent / 100, 0.0
+    for n in range(COORDINATES):
+        fewer += comb(COORDINATES, n) * p**n * (1 - p) ** (COORDINATES - n)
+        if fewer > MISSED:
+            return max(n, 1)
+    return COORDINATES
+
+
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
     for start, stop in slices(column):
@@ -209,6 +222,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     spark = docs.sparkSession
     small_batches(spark)
     checkpoint_root(spark)
+    matches = least_matches(percent)
     kind = docs.schema[doc_id].dataType.simpleString()
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     signed = checkpointed(_signed(texts, kind))
@@ -223,10 +237,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
         tokens.join(shared, "token")
         .groupBy("doc")
         .agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("by_rarity"))
-        .where(F.size("by_rarity") >= MIN_MATCHES)
+        .where(F.size("by_rarity") >= matches)
         .select("doc", F.transform("by_rarity", lambda x: x["token"]).alias("tokens"))
     )
-    prefix = F.slice("tokens", F.lit(1), F.size("tokens") - MIN_MATCHES + 1)
+    prefix = F.slice("tokens", F.lit(1), F.size("tokens") - matches + 1)
     postings = checkpointed(linked.select(F.col("doc").alias("node"), F.explode(prefix).alias("token")))
     nodes = linked.select(F.col("doc").alias("node"))
     families = connected_components(nodes, star_edges(postings, ["token"])).select(
@@ -254,9 +268,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The documents that :func:`near_duplicates` keeps, one of each group, with all their columns."""
-    gone = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    gone = near_duplicates(docs, percent).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti")
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from loomworks.llm.line_dedup import drop_repeated_lines
-from loomworks.llm.near_dedup import drop_near_duplicates, near_duplicates
+from loomworks.llm.near_dedup import drop_near_duplicates, least_matches, near_duplicates
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -76,5 +76,9 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, anchors):
     assert kept == {group for _, group in got.values()}
 
 
+def test_fewer_matches_are_asked_of_less_similar_sets():
+    assert [least_matches(percent) for percent in (100, 85, 80, 50, 10)] == [32, 18, 15, 5, 1]
+
+
 def test_near_dedup_of_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []

@@ -35,6 +35,16 @@ def test_each_stage_takes_odd_rows_and_none(spark, folder, name, stage):
         assert not out.isEmpty() or rows.isEmpty()
 
 
+def test_copies_with_four_fifths_in_common_go(spark, folder):
+    words = prose(150, 600).split()
+    changed = lambda places: " ".join("new" if i in places else word for i, word in enumerate(words))
+    # Three changed words leave 131 of 161 shingles in common, four leave 126 of 166.
+    texts = [changed(()), changed((30, 60, 90)), prose(150, 601)]
+    assert {r.doc_id for r in corpus_pipeline.near_dedup(spark, documents(spark, texts), folder).collect()} == {0, 2}
+    texts[1] = changed((30, 60, 90, 120))
+    assert corpus_pipeline.near_dedup(spark, documents(spark, texts), folder).count() == 3
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them_whole(spark, folder):
     packed = corpus_pipeline.run(spark, folder).collect()
     left = {r.doc_id for r in packed}
