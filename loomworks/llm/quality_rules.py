@@ -28,6 +28,8 @@ MAX_REPEAT_PERCENT = 30
 FEATURES = {
     "log(word_chars / n_words)": 0.12,
     "sqrt(n_symbols / word_chars)": 0.06,
+    # Bars are symbols too, but much rarer in prose than the others.
+    "sqrt(n_bars / word_chars)": 0.025,
     "sqrt(n_dup_lines / n_lines)": 0.12,
     "sqrt(n_repeat_words / n_words)": 0.12,
     "sqrt(n_capitals / word_chars)": 0.08,

@@ -1,6 +1,7 @@
 """Quality rules and scores, even shards, and benchmark passages."""
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ def test_junk_goes_and_clean_documents_stay(spark):
     assert {r.doc_id for r in drop_rejected(documents(spark, texts)).collect()} == set(range(300))
 
 
+def test_texts_full_of_bars_go_and_a_small_table_stays(spark):
+    clean = [prose(60 + i % 50, i) for i in range(300)]
+    barred = [re.sub(r"(\S+ \S+) ", r"\1 | ", prose(80, i)) for i in range(30)]
+    table = f"{prose(150, 400)}\n| {prose(1, 401)} | {prose(1, 402)} |\n| {prose(1, 403)} | {prose(1, 404)} |"
+    kept = {r.doc_id for r in drop_rejected(documents(spark, [*clean, table, *barred])).collect()}
+    assert kept == set(range(301))
+
+
 def test_rules_on_no_rows(spark):
     assert judge_documents(documents(spark, [])).collect() == []
 
