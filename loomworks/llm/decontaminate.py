@@ -23,9 +23,9 @@ from loomworks.llm.text import IS_SPACE, LOWER, read_table, slices, small_batche
 Q = 8
 # Edits for each character of a passage.
 EDIT_RATE = 0.08
-# Shorter passages are common phrases.
+# Shorter passages are found without edits only: a few would turn them into other phrases.
 MIN_CHARS = 40
-# Bands are twice as wide as their distance, so every run of this many diagonals is within one.
+# Least distance of bands. They are twice as wide, so every run of as many diagonals is within one.
 BAND = 64
 # Passages are matched in blocks of this size, which bounds what is broadcast.
 BLOCK_BYTES = 4 << 20
@@ -69,8 +69,12 @@ class Passages:
         length = np.array([len(t) for t in self.texts], np.int64)
         # Never more edits than leave one q-gram to find.
         self.edits = np.minimum((length * EDIT_RATE).astype(np.int64), (length - Q) // Q)
-        self.edits = np.minimum(self.edits, (BAND - 1) // 2)
+        self.edits[length < MIN_CHARS] = 0
         self.needed = length - Q + 1 - self.edits * Q
+        self.band = np.maximum(BAND, 2 * self.edits + 1)
+        # Added to diagonals, so that no band has a number below 0.
+        self.shift = length + self.band
+        self.tiny = np.flatnonzero((length > 0) & (length < Q)).tolist()
 
 
 def align(passage: bytes, region: bytes, edits: int) -> tuple[int, int] | None:
@@ -112,8 +116,7 @@ def matches(data: np.ndarray, offsets: np.ndarray, passages: Passages) -> list[t
     pair = text * len(passages.ids) + item
     enough = np.bincount(pair, minlength=1)[pair] >= passages.needed[item]
     at, text, item, place, pair = at[enough], text[enough], item[enough], place[enough], pair[enough]
-    diagonal = at - offsets[text] - place + (1 << 12)
-    band = diagonal // BAND
+    band = (at - offsets[text] - place + passages.shift[item]) // passages.band[item]
     keys, which = np.unique(np.concatenate([pair << 32 | band, pair << 32 | (band - 1)]), return_inverse=True)
     # Each q-gram of a passage counts once in a band, however often the text repeats it.
     longest = max(map(len, passages.texts), default=0) + 1
@@ -123,27 +126,33 @@ def matches(data: np.ndarray, offsets: np.ndarray, passages: Passages) -> list[t
     for key in keys[counts >= passages.needed[(keys >> 32) % len(passages.ids)]].tolist():
         number, item = divmod(key >> 32, len(passages.ids))
         edits, size = int(passages.edits[item]), len(passages.texts[item])
-        start = (key & 0xFFFFFFFF) * BAND - (1 << 12) - edits
-        low, high = max(start, 0), start + 2 * BAND + size + 2 * edits
+        width = int(passages.band[item])
+        start = (key & 0xFFFFFFFF) * width - int(passages.shift[item]) - edits
+        low, high = max(start, 0), start + 2 * width + size + 2 * edits
         region = raw[offsets[number] + low : min(offsets[number] + high, offsets[number + 1])]
         if (item, region) not in known:
             known[item, region] = align(passages.texts[item], region, edits)
         if hit := known[item, region]:
             best[number, item] = min(best.get((number, item), (1 << 30, 0)), (hit[0], low + hit[1]))
+    # Passages without a whole q-gram.
+    for item in passages.tiny:
+        for number, (start, stop) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+            if (found_at := raw.find(passages.texts[item], start, stop)) >= 0:
+                best[number, item] = 0, found_at - start + len(passages.texts[item])
     return [(number, item, edits, end) for (number, item), (edits, end) in best.items()]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, item_id, edits, end`` for each benchmark passage that a document contains.
 
-    ``benchmark`` has ``item_id`` and ``text``. A passage may differ by 8 edits in 100 bytes, but by
-    31 at most; ``end`` is the byte of the text after its best occurrence. Null and empty texts
-    contain nothing, and passages of fewer than 40 bytes are not searched for. Repeated rows of
-    either table each give their own.
+    ``benchmark`` has ``item_id`` and ``text``. A passage may differ by 8 edits in 100 bytes, one of
+    fewer than 40 bytes by none; ``end`` is the byte of the text after its best occurrence. Null and
+    empty texts contain nothing, and blank passages are in no text. Repeated rows of either table
+    each give their own.
     """
     spark = docs.sparkSession
     small_batches(spark)
-    items = benchmark.select("item_id", "text").where(F.octet_length("text") >= MIN_CHARS)
+    items = benchmark.select("item_id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     schema = f"doc_id {docs.schema[doc_id].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, edits int, end long"

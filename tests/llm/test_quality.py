@@ -92,6 +92,17 @@ def test_passages_are_found_with_edits_and_clean_documents_stay(spark):
     assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == set(range(3, len(texts)))
 
 
+def test_long_passages_may_have_more_edits_and_short_ones_none(spark):
+    long, short = prose(900, 910), "weaver of the last lamp"
+    places = range(40, len(long) - 40, 50)
+    dropped = "".join(c for i, c in enumerate(long) if i not in places)
+    benchmark = spark.createDataFrame([(0, long), (1, short), (2, "q7z"), (3, " \n")], "item_id int, text string")
+    texts = [f"{prose(50, 1)} {dropped} {prose(50, 2)}", f"{prose(50, 3)} {short}.", short.replace("last", "lost"), "a Q7Z b", "q7", "z"]
+    found = {(r.doc_id, r.item_id): (r.edits, r.end) for r in find_passages(documents(spark, texts), benchmark).collect()}
+    assert set(found) == {(0, 0), (1, 1), (3, 2)}
+    assert 31 < found[0, 0][0] <= len(places) and found[3, 2] == (0, 5)
+
+
 def test_banded_alignment_matches_the_full_table():
     rng = random.Random(5)
     for _ in range(200):
