@@ -152,22 +152,26 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """
     spark = docs.sparkSession
     small_batches(spark)
-    items = benchmark.select("item_id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     schema = f"doc_id {docs.schema[doc_id].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, edits int, end long"
-    blocks = max(1, -(-total // BLOCK_BYTES))
     out = None
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        if not own:
-            continue
-        shared = spark.sparkContext.broadcast(([r.item_id for r in own], [r.text.encode() for r in own]))
-        one = rows.mapInArrow(_searcher(shared, items.schema["item_id"].dataType), schema)
+    for shared in _shared_blocks(benchmark):
+        one = rows.mapInArrow(_searcher(shared, benchmark.schema["item_id"].dataType), schema)
         out = one if out is None else out.unionByName(one)
     return spark.createDataFrame([], schema) if out is None else out
 
 
+def _shared_blocks(benchmark: DataFrame) -> Iterator:
+    """Broadcast ids and texts of all passages that aren't blank, in blocks."""
+    items = benchmark.select("item_id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, -(-total // BLOCK_BYTES))
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        if own:
+            yield benchmark.sparkSession.sparkContext.broadcast(([r.item_id for r in own], [r.text.encode() for r in own]))
+
+
 def _searcher(shared, item_type):
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -196,7 +200,23 @@ def _searcher(shared, item_type):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark passage, with all their columns."""
-    return docs.join(find_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    small_batches(docs.sparkSession)
+    for shared in _shared_blocks(benchmark):
+        docs = docs.mapInArrow(_cleaner(shared), docs.schema)
+    return docs
+
+
+def _cleaner(shared):
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = Passages(*shared.value)
+        for batch in batches:
+            stays = np.ones(len(batch), bool)
+            for start, stop in slices(batch["text"]):
+                part = matches(*text_bytes(batch["text"].slice(start, stop - start)), passages)
+                stays[np.array([start + number for number, *_ in part], np.int64)] = False
+            yield batch.filter(pa.array(stays))
+
+    return clean
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

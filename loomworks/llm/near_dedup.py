@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomworks.llm.text import mix, read_table, slices, small_batches, text_bytes, windows, words_of
+from loomworks.llm.text import ROW, mix, numbered, read_table, slices, small_batches, text_bytes, windows, words_of
 from loomworks.operators.graph import connected_components, star_edges
 from loomworks.operators.lineage import checkpointed
 from loomworks.session import checkpoint_root
@@ -269,9 +269,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The documents that :func:`near_duplicates` keeps, one of each group, with all their columns."""
-    gone = near_duplicates(docs, percent).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    """One document of each group of :func:`near_duplicates`, with all columns: that with the smallest id.
+
+    Rows are told apart even where they share an id or have none.
+    """
+    rows = numbered(docs)
+    found = near_duplicates(rows, percent, ROW).where(~F.col("kept"))
+    copies = checkpointed(found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group")))
+    members = copies.unionByName(copies.select(F.col("group").alias(ROW), "group").distinct())
+    # Ids come before none.
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW)
+    named = members.join(rows.select(ROW, "doc_id"), ROW)
+    first = named.groupBy("group").agg(F.min(order).alias("first")).select(F.col(f"first.{ROW}").alias(ROW))
+    gone = members.join(first, ROW, "left_anti").select(ROW)
+    return rows.join(gone, ROW, "left_anti").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

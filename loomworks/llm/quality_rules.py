@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomworks.llm.statistics import document_statistics
-from loomworks.llm.text import read_table
+from loomworks.llm.text import ROW, numbered, read_table
 from loomworks.operators.lineage import checkpointed
 from loomworks.session import checkpoint_root
 
@@ -140,8 +140,9 @@ def judge_documents(
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
     """The documents that :func:`judge_documents` keeps, with all their columns."""
-    rejected = judge_documents(docs).where(~F.coalesce("kept", F.lit(False))).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    rows = numbered(docs)
+    rejected = judge_documents(rows, ROW).where(~F.coalesce("kept", F.lit(False))).select(ROW)
+    return rows.join(rejected, ROW, "left_anti").select(*docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,12 +13,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loomworks.session import workspace
 
 # Texts run to megabytes, so batches are kept short; a batch holds whole rows only.
 ROWS_PER_BATCH = 1000
 # Bytes of text that one numpy pass handles; its temporary arrays take about 40 times as much.
 SLICE_BYTES = 1 << 20
 
+#: The column that tells rows apart, whatever their ids are.
+ROW = "__row"
+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(WHITE_SPACE)] = True
@@ -40,6 +46,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number in :data:`ROW` for each row, written once so that it never changes."""
+    path = workspace(docs.sparkSession, "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit values."""
     values = values ^ (values >> np.uint64(32))

@@ -45,6 +45,15 @@ def test_copies_with_four_fifths_in_common_go(spark, folder):
     assert corpus_pipeline.near_dedup(spark, documents(spark, texts), folder).count() == 3
 
 
+def test_rows_are_judged_by_themselves_whatever_their_ids(spark, folder):
+    good = [prose(100, i) for i in range(700, 703)]
+    cases = [(corpus_pipeline.quality_rules, "buy now " * 60), (corpus_pipeline.near_dedup, good[0]), (corpus_pipeline.decontamination, LEAK)]
+    for stage, bad in cases:
+        rows = [(1, good[0]), (2, good[1]), (2, bad), (None, good[2]), (None, bad)]
+        docs = spark.createDataFrame([(i, text, "en", "web") for i, text in rows], "doc_id long, text string, lang string, source string")
+        assert sorted(r.text for r in stage(spark, docs, folder).collect()) == sorted(good), stage.__name__
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them_whole(spark, folder):
     packed = corpus_pipeline.run(spark, folder).collect()
     left = {r.doc_id for r in packed}
