@@ -23,7 +23,7 @@ from loomworks.session import checkpoint_root
 
 CODES = 4
 # Bits to which a query's rotated components are rounded.
-PLANES = 6
+PLANES = 7
 WORD = 64
 # Covers the rounding of floating-point sums, relative to the lengths of both vectors.
 ROUNDING = 1e-6
