@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_rows(df: DataFrame, columns: list[str]) -> Column:
+def null_rows(columns: list[str]) -> Column:
     """Count of rows with a NULL in any of ``columns`` (an aggregate expression)."""
     cond = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
     return F.count_if(cond)
@@ -48,7 +48,7 @@ def check_constraints(
     parts: list[DataFrame] = []
     if not_null:
         counts = df.agg(
-            *[null_rows(df, cols).cast("long").alias(name) for name, cols in not_null.items()]
+            *[null_rows(cols).cast("long").alias(name) for name, cols in not_null.items()]
         )
         # One row turned into one per check, so the table is read once for all of them.
         named = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("violations")) for n in not_null])

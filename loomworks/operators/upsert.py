@@ -33,6 +33,7 @@ def upsert(
     insert: bool = True,
     id_order: list | None = None,
     target_empty: bool = False,
+    last_id: int | None = None,
 ) -> DataFrame:
     """Return the next version of ``target`` after merging ``source`` into it.
 
@@ -46,6 +47,7 @@ def upsert(
     (``restamp='always'``). Unmatched source rows are inserted (unless ``insert=False``) with ids
     after the current maximum in ``id_order`` (default: ``key``) order. Unmatched target rows stay.
     ``target_empty=True`` states that ``target`` has no rows (a first load), which skips the join.
+    ``last_id`` is the largest id given so far, if ``target`` is only a part of its table.
     """
     if restamp not in ("changed", "always"):
         raise ValueError("restamp must be 'changed' or 'always'")
@@ -99,7 +101,7 @@ def upsert(
             fresh,
             id_col,
             id_order or key,
-            start_after=0 if target_empty else max_id(target, id_col),
+            start_after=last_id if last_id is not None else 0 if target_empty else max_id(target, id_col),
         )
     missing = [c for c in columns if c not in fresh.columns]
     fresh = fresh.select(

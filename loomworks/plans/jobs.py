@@ -15,7 +15,7 @@ from loomworks.plans.report import REPORT
 from loomworks.session import configure, workspace
 from loomworks.sources.layouts import LAYOUTS, conformed_records
 from loomworks.sources.store import TableStore
-from loomworks.sources.tables import read_sources
+from loomworks.sources.tables import read_amounts, read_sources
 from loomworks.operators.lineage import checkpointed
 
 
@@ -59,6 +59,29 @@ def load_warehouse_stamp_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return sc.two_batch_load(spark, source_dir, restamp="always", fresh=True).batch2.warehouse.f_order
 
 
+def take_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bought site's orders of December 2023 loaded after the old site: what that did to each month."""
+    from loomworks.functions import month_label
+    from loomworks.plans.warehouse import facts_by_month, load_batch
+
+    tb = sc.two_batch_load(spark, source_dir)
+    store = tb.store.fork(workspace(spark, "warehouse-month"), upto=tb.batch1.seq)
+    records = conformed_records(read_sources(spark, source_dir), ["external"])
+    batch = records.where(month_label("order_created_date") == "2023-12")
+    before = store.parts(tb.batch1.version, "f_order").last_id
+    return facts_by_month(load_batch(store, batch, sc.SECOND_RUN).warehouse, sc.SECOND_RUN, before)
+
+
+def load_priced_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact with quantities and money, where a product keeps its id when its price changes."""
+    from loomworks.plans.pricing import load_priced_warehouse
+
+    configure(spark)
+    store = TableStore(spark, workspace(spark, "warehouse-priced"))
+    version = load_priced_warehouse(store, read_sources(spark, source_dir), read_amounts(spark, source_dir), sc.FIRST_RUN)
+    return spark.read.parquet(f"{version}/f_order")
+
+
 # ------------------------------------------------------------------------------------ report
 
 
@@ -109,7 +132,7 @@ def report_delta_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     tb = sc.two_batch_load(spark, source_dir)
     state = sc.batch1_report_state(spark, source_dir)
     wh = sc.batch_warehouse(tb, 2)
-    delta = rpt.changed_facts(wh, state.mark).select("customer_id").distinct()
+    delta, _ = rpt.changed_customers(wh, state.mark)
     known = state.report.select("customer_id").unionByName(state.quarantine.select("customer_id"))
     known = known.distinct().withColumn("_known", F.lit(True))
     people = wh.d_customer.select("customer_id", "customer_name", "customer_email")
@@ -535,6 +558,16 @@ def report_refresh_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return rpt.report_changes(before, refresh_report_incremental(spark, source_dir))
 
 
+def restate_report_money(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published report after its money was restated with what buyers really paid."""
+    from loomworks.plans.pricing import paid_by_month, restate_money
+
+    wh = _wh(spark, source_dir)
+    reports = sc.built_report(spark, source_dir).fork(workspace(spark, "report-restated"))
+    restate_money(reports, paid_by_month(_src(spark, source_dir), wh, read_amounts(spark, source_dir)))
+    return rpt.report_store_state(reports).report
+
+
 # ------------------------------------------------------------------- upkeep and tracing
 
 

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomworks.functions import stamp_load_time
+from loomworks.functions import month_label, stamp_load_time
 from loomworks.functions.text import normal_form
 from loomworks.operators.lineage import checkpointed
 from loomworks.plans.report import refresh_report, remove_customers
-from loomworks.plans.warehouse import WAREHOUSE_TABLES, Warehouse, read_warehouse
+from loomworks.plans.warehouse import Warehouse, read_warehouse, replace_facts
 from loomworks.schemas import FACT_COLUMNS, FACT_KEY, FACT_UPDATE, STAMP
 from loomworks.sources.store import TableStore
 
@@ -61,15 +60,14 @@ def merge_customers(warehouse: TableStore, reports: TableStore, run_ts: dt.datet
     """Publish the re-pointed facts, then bring the report in line with them.
 
     Merged customers leave the report, and the survivors' rows are computed anew. The customer
-    dimension stays as it is, so a later load finds the same keys. Running this again changes
-    nothing, also after a run that stopped half way.
+    dimension stays as it is, so a later load finds the same keys. Only months in which one of them
+    ordered are written. Running this again changes nothing, also after a run that stopped half way.
     """
     wh = read_warehouse(warehouse)
     same = checkpointed(same_customers(wh.d_customer))
-    wh = dataclasses.replace(wh, f_order=repoint_facts(wh.f_order, same, run_ts))
-    version = warehouse.new_version()
-    written = Warehouse(**{name: warehouse.write(version, name, wh.table(name)) for name in WAREHOUSE_TABLES})
-    warehouse.commit(version, kind="merge", run_ts=run_ts)
+    months = wh.f_order.join(same, "customer_id", "left_semi").select(month_label("order_created_date").alias("month"))
+    replace_facts(warehouse, [row.month for row in months.distinct().collect()], lambda facts: repoint_facts(facts, same, run_ts), run_ts)
     remove_customers(reports, same.where("customer_id != survivor").select("customer_id"))
+    written = read_warehouse(warehouse)
     refresh_report(written, reports)
     return written

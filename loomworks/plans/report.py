@@ -239,6 +239,21 @@ def changed_facts(wh: Warehouse, mark: dt.datetime) -> DataFrame:
     )
 
 
+def changed_customers(wh: Warehouse, mark: dt.datetime) -> tuple[DataFrame, dt.datetime]:
+    """Customers of all facts that loads after ``mark`` changed, and the new mark.
+
+    Each load lists the facts it changed, so neither facts nor dimensions are read. The new mark is the
+    time of the last load that changed a fact, or ``mark`` itself if none did.
+    """
+    spark = wh.f_order.sparkSession
+    folders = {run_ts: path for run_ts, path in wh.changes if run_ts > mark}
+    read = lambda paths: spark.read.schema("customer_id long").parquet(*paths)
+    for run_ts in sorted(folders, reverse=True):
+        if not read([folders[run_ts]]).isEmpty():
+            return read([path for ts, path in folders.items() if ts <= run_ts]).distinct(), run_ts
+    return spark.createDataFrame([], "customer_id long"), mark
+
+
 def changed_orders(wh: Warehouse, mark: dt.datetime) -> DataFrame:
     """Change feed: the changed facts with their product's price and type."""
     delta = changed_facts(wh, mark)
@@ -372,13 +387,6 @@ def report_checks(report: DataFrame, log: DataFrame) -> DataFrame:
     return checks.join(sizes, "table_name").select("table_name", "check_name", "rows_checked", "violations")
 
 
-def advance_high_water_mark(delta: DataFrame, previous: dt.datetime) -> dt.datetime:
-    """The mark a refresh logs: the latest of the four stamps over the selected rows, or
-    ``previous`` when nothing was selected, so no row is skipped or selected twice."""
-    found = delta.agg(F.max("changed_at")).collect()[0][0]
-    return found if found is not None else previous
-
-
 def merge_report(
     report: DataFrame, quarantine: DataFrame, valid: DataFrame, held: DataFrame, affected: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -433,19 +441,13 @@ def refresh_report(
     """
     state = report_store_state(store)
     full = state.report.isEmpty()
+    affected, new_mark = changed_customers(wh, FLOOR_MARK if full else state.mark)
     if full:
-        delta = wh.f_order.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
-        stamps = _all_stamps(wh)
-        new_mark = stamps or state.mark
-        affected = None
-    else:
-        delta = changed_facts(wh, state.mark)
-        new_mark = advance_high_water_mark(delta, state.mark)
-        affected = delta.select("customer_id").distinct()
-        if new_mark == state.mark:
-            if not stop_before_log:
-                _log(store, state.version, new_mark, epoch, stream)
-            return RefreshResult(state.report, state.quarantine, new_mark, affected, False)
+        affected, new_mark = None, max(new_mark, state.mark)
+    elif new_mark == state.mark:
+        if not stop_before_log:
+            _log(store, state.version, new_mark, epoch, stream)
+        return RefreshResult(state.report, state.quarantine, new_mark, affected, False)
 
     version = store.new_version()
     if full:
@@ -472,24 +474,6 @@ def refresh_report(
     return RefreshResult(report, quarantine, new_mark, affected, full)
 
 
-def _all_stamps(wh: Warehouse):
-    """Latest stamp over every fact and the dimension rows joined to some fact."""
-    f = wh.f_order
-    parts = [f.select(F.col(STAMP).alias("ts"))]
-    for name, id_col in (
-        ("d_customer", "customer_id"),
-        ("d_product", "product_id"),
-        ("d_craftsman", "craftsman_id"),
-    ):
-        # distinct(): Spark can't split a busy customer's facts on this side of the join.
-        used = wh.table(name).join(f.select(id_col).distinct(), id_col, "left_semi")
-        parts.append(used.select(F.col(STAMP).alias("ts")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.agg(F.max("ts")).collect()[0][0]
-
-
 def _log(store: TableStore, version: str | None, mark: dt.datetime, epoch: int | None, stream: str | None) -> int:
     if version is None:
         version = store.new_version()

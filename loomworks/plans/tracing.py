@@ -14,7 +14,7 @@ from loomworks.sources.layouts import LAYOUTS, ORDER_TABLE, layout_records
 from loomworks.sources.tables import SourceTables
 
 
-def _tagged_records(src: SourceTables) -> DataFrame:
+def tagged_records(src: SourceTables) -> DataFrame:
     """Order records of all layouts with their layout's name; repeats are kept."""
     return reduce(
         DataFrame.unionByName,
@@ -31,7 +31,7 @@ def source_id_map(src: SourceTables, wh: Warehouse) -> DataFrame:
 
     Ids are made distinct before they meet a dimension, so a busy customer is one row in the join.
     """
-    records = _tagged_records(src)
+    records = tagged_records(src)
     parts = []
     for dim in DIMENSIONS:
         used = records.where(_present([dim.id_col, *dim.key])).select(
@@ -56,7 +56,7 @@ def order_lineage(src: SourceTables, wh: Warehouse) -> DataFrame:
         DataFrame.unionByName,
         [src.table(ORDER_TABLE[layout]).select(F.lit(layout).alias("layout"), "order_id") for layout in LAYOUTS],
     )
-    records = _tagged_records(src)
+    records = tagged_records(src)
     natural = accepted_records(records).select(*FACT_NATURAL_KEY, *FACT_UPDATE, *order).distinct()
     facts = wh.f_order.select(*FACT_KEY, F.col("order_id").alias("fact_id"))
     links = resolve_keys_with_extra(natural, wh, order).join(facts, FACT_KEY).select(*order, "fact_id").distinct()

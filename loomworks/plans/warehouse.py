@@ -10,15 +10,20 @@ unpublished version, validated, and only then published together.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from functools import reduce
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loomworks.operators.constraints import check_constraints, violated_checks, violation_names
+from loomworks.functions import month_label, stamp_load_time
+from loomworks.operators.constraints import check_constraints, null_rows, violated_checks, violation_names
+from loomworks.operators.keys import max_id
+from loomworks.operators.lineage import checkpointed
 from loomworks.operators.picks import pick_greatest
 from loomworks.operators.upsert import upsert
 from loomworks.schemas import (
@@ -35,10 +40,11 @@ from loomworks.schemas import (
     STAMP,
     Dimension,
 )
-from loomworks.sources.store import TableStore
+from loomworks.sources.store import Parts, TableStore
 
 WAREHOUSE_TABLES = ["d_craftsman", "d_product", "d_customer", "f_order"]
 SCHEMAS = {d.name: d.schema for d in DIMENSIONS} | {"f_order": FACT}
+FACT_IDS = ["order_id", "product_id", "craftsman_id", "customer_id"]
 
 
 @dataclass
@@ -47,6 +53,8 @@ class Warehouse:
     d_product: DataFrame
     d_customer: DataFrame
     f_order: DataFrame
+    #: Time of each load, and the folder with the facts that it changed (see :func:`changed_by_load`).
+    changes: list[tuple[dt.datetime, str]] = field(default_factory=list)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -65,13 +73,16 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 def read_warehouse(store: TableStore, version: str | None = None) -> Warehouse:
     """The latest published warehouse of ``store`` (empty tables before the first load)."""
-    if version is None:
-        # One lookup for all tables: a load may publish a new version between two reads.
-        last = store.latest()
-        if last is None:
-            return empty_warehouse(store.spark)
-        version = last.version
-    return Warehouse(**{n: store.read(n, SCHEMAS[n], version) for n in WAREHOUSE_TABLES})
+    # One lookup for all tables: a load may publish a new version between two reads.
+    commits = store.commits().orderBy("seq").collect()
+    if version is not None:
+        commits = commits[: next(i for i, c in enumerate(commits) if c.version == version) + 1]
+    if not commits:
+        return empty_warehouse(store.spark)
+    version = commits[-1].version
+    dims = {d.name: store.read(d.name, d.schema, version) for d in DIMENSIONS}
+    facts = store.read_folders(list(store.parts(version, "f_order").folders.values()), FACT)
+    return Warehouse(**dims, f_order=facts, changes=[(c.run_ts, f"{c.version}/changes") for c in commits])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -140,6 +151,7 @@ def merge_dimension(
     restamp="changed",
     combine="replace",
     target_empty: bool = False,
+    last_id: int | None = None,
 ) -> DataFrame:
     return upsert(
         current,
@@ -151,6 +163,7 @@ def merge_dimension(
         restamp=restamp,
         combine=combine,
         target_empty=target_empty,
+        last_id=last_id,
     ).select(*dim.schema.fieldNames())
 
 
@@ -161,6 +174,7 @@ def merge_facts(
     restamp="changed",
     combine="replace",
     target_empty: bool = False,
+    last_id: int | None = None,
 ) -> DataFrame:
     return upsert(
         current,
@@ -172,46 +186,67 @@ def merge_facts(
         restamp=restamp,
         combine=combine,
         target_empty=target_empty,
+        last_id=last_id,
     ).select(*FACT.fieldNames())
 
 
 def warehouse_checks(wh: Warehouse) -> DataFrame:
     """Violation counts per table and check; a valid warehouse has only zeros."""
-    parts = []
-    for dim in DIMENSIONS:
-        df = wh.dimension(dim)
-        parts.append(
-            check_constraints(
-                df,
-                dim.name,
-                not_null={"null_key": dim.key, "null_id": [dim.id_col]},
-                unique={"duplicate_key": dim.key, "duplicate_id": [dim.id_col]},
-            )
-        )
-    f = wh.f_order
-    parts.append(
-        check_constraints(
-            f,
-            "f_order",
-            not_null={"null_id": ["order_id"], "null_created_date": ["order_created_date"]},
-            unique={"duplicate_key": FACT_KEY, "duplicate_id": ["order_id"]},
-            references={
-                "unknown_craftsman": ("craftsman_id", wh.d_craftsman, "craftsman_id"),
-                "unknown_product": ("product_id", wh.d_product, "product_id"),
-                "unknown_customer": ("customer_id", wh.d_customer, "customer_id"),
-            },
-        )
-    )
+    nulls = [
+        check_constraints(wh.dimension(dim), dim.name, not_null={"null_key": dim.key, "null_id": [dim.id_col]})
+        for dim in DIMENSIONS
+    ]
+    required = {"null_id": ["order_id"], "null_created_date": ["order_created_date"]}
+    nulls.append(check_constraints(wh.f_order, "f_order", not_null=required))
+    return reduce(DataFrame.unionByName, [*nulls, repeated_keys(wh), unknown_ids(wh.f_order, wh)])
+
+
+def repeated_keys(wh: Warehouse) -> DataFrame:
+    """Rows beyond the first for each natural key and each id of the four tables."""
+    keys = {dim.name: (dim.key, dim.id_col) for dim in DIMENSIONS} | {"f_order": (FACT_KEY, "order_id")}
+    parts = [
+        check_constraints(wh.table(name), name, unique={"duplicate_key": key, "duplicate_id": [id_col]})
+        for name, (key, id_col) in keys.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def unknown_ids(facts: DataFrame, dims: Warehouse) -> DataFrame:
+    """Facts that refer to a row that its dimension lacks."""
+    references = {f"unknown_{dim.kind}": (dim.id_col, dims.dimension(dim), dim.id_col) for dim in DIMENSIONS}
+    return check_constraints(facts, "f_order", references=references)
+
+
 def latest_stamp(wh: Warehouse):
     """Latest load stamp over the four tables (None for an empty warehouse)."""
     stamps = [wh.table(n).select(F.col(STAMP).alias("m")) for n in WAREHOUSE_TABLES]
-    union = stamps[0]
-    for s in stamps[1:]:
-        union = union.unionByName(s)
-    return union.agg(F.max("m")).collect()[0][0]
+    return reduce(DataFrame.unionByName, stamps).agg(F.max("m")).collect()[0][0]
+
+
+def changed_by_load(wh: Warehouse, run_ts: dt.datetime, updated: list[Dimension], written: DataFrame) -> DataFrame:
+    """Ids of all facts whose own row, or whose customer, product or craftsman, a load changed.
+
+    ``written`` are the months that the load wrote. Earlier facts are read only if the load updated rows
+    of a dimension that existed before (``updated``), and then only their ids.
+    """
+    stamped = F.col(STAMP) == stamp_load_time(run_ts)
+    parts = [written.where(stamped).select(*FACT_IDS)]
+    for dim in updated:
+        rows = wh.dimension(dim).where(stamped).select(dim.id_col)
+        parts.append(wh.f_order.select(*FACT_IDS).join(rows, dim.id_col, "left_semi").select(*FACT_IDS))
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def facts_by_month(wh: Warehouse, run_ts: dt.datetime, last_id: int) -> DataFrame:
+    """What the load at ``run_ts`` did to the facts of each month; ``last_id`` is the largest from before it."""
+    loaded, new = F.col(STAMP) == stamp_load_time(run_ts), F.col("order_id") > last_id
+    return wh.f_order.groupBy(month_label("order_created_date").alias("report_period")).agg(
+        F.count_if(~new).alias("facts_before"),
+        F.count_if(new).alias("inserted"),
+        F.count_if(loaded & ~new).alias("changed"),
+        F.count("*").alias("facts_after"),
+        F.max(STAMP).alias("latest_load"),
+    )
 
 
 # ---------------------------------------------------------------------------------------------
@@ -219,6 +254,41 @@ def latest_stamp(wh: Warehouse):
 # ---------------------------------------------------------------------------------------------
 
 
+class Written:
+    """What a table's rows looked like while they were written, without another scan."""
+
+    def __init__(self, table: str, id_col: str, required: dict[str, list[str]], run_ts: dt.datetime, last_id: int):
+        self.table, self.required, self.seen = table, required, Observation()
+        updated = (F.col(STAMP) == stamp_load_time(run_ts)) & (F.col(id_col) <= last_id)
+        self.metrics = [
+            F.max(id_col).alias("last_id"),
+            F.max(STAMP).alias("stamp"),
+            F.count_if(updated).alias("updated"),
+            *(null_rows(columns).alias(check) for check, columns in required.items()),
+        ]
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self.seen, *self.metrics)
+
+    def violations(self) -> list[tuple[str, str, int]]:
+        return [(self.table, check, self.seen.get[check]) for check in self.required if self.seen.get[check]]
+
+
+def write_facts(
+    store: TableStore, version: str, facts: DataFrame, months: list[str], before: Parts, seen: Written
+) -> tuple[DataFrame, DataFrame]:
+    """Write the given months of the fact table and take over all others.
+
+    Returns the written months and the whole table.
+    """
+    month = month_label("order_created_date")
+    new = store.write_parts(version, "f_order", seen.watch(facts), month, months) if months else {}
+    last_id = max(before.last_id, (seen.seen.get["last_id"] or 0) if months else 0)
+    parts = Parts(before.folders | new, last_id)
+    store.list_parts(version, "f_order", parts)
+    return store.read_folders(list(new.values()), FACT), store.read_folders(list(parts.folders.values()), FACT)
+
+
 @dataclass
 class LoadResult:
     warehouse: Warehouse
@@ -245,53 +315,84 @@ def load_batch(
     earlier stamps; a micro-batch of a ``stream`` takes the next free one instead. ``stop_after`` names a table after
     which the run stops without publishing (used to exercise restarts).
     """
-    published = store.latest() is not None
+    last = store.latest()
     current = read_warehouse(store)
-    last = latest_stamp(current) if published else None
-    if last is not None and run_ts <= last and stream is not None:
-        run_ts = last + dt.timedelta(microseconds=1)
-    if last is not None and run_ts <= last:
-        raise LoadRejected(f"run_ts {run_ts} is not later than the warehouse's latest stamp {last}")
+    stamp = last.mark if last else None
+    if stamp is not None and run_ts <= stamp and stream is not None:
+        run_ts = stamp + dt.timedelta(microseconds=1)
+    if stamp is not None and run_ts <= stamp:
+        raise LoadRejected(f"run_ts {run_ts} is not later than the warehouse's latest stamp {stamp}")
     version = store.new_version()
     staging = store.write(version, "staging", records.select(*RECORD_COLUMNS))
 
     # The rejects and the three dimensions are independent: their (small) jobs run side by side
     # from driver threads and share the cluster's cores.
-    def merge(dim: Dimension) -> DataFrame:
-        nxt = merge_dimension(
-            current.dimension(dim), staging, dim, run_ts, restamp, combine, target_empty=not published
+    def merge(dim: Dimension) -> tuple[DataFrame, Written]:
+        known = max_id(current.dimension(dim), dim.id_col) if last else 0
+        seen = Written(dim.name, dim.id_col, {"null_key": dim.key, "null_id": [dim.id_col]}, run_ts, known)
+        rows = merge_dimension(
+            current.dimension(dim), staging, dim, run_ts, restamp, combine, target_empty=not last, last_id=known
         )
-        return store.write(version, dim.name, nxt)
+        return store.write(version, dim.name, seen.watch(rows)), seen
 
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
         rejects_job = pool.submit(lambda: store.write(version, "rejects", load_rejects(staging)))
         dim_jobs = {dim.name: pool.submit(merge, dim) for dim in DIMENSIONS}
-        written = {name: job.result() for name, job in dim_jobs.items()}
+        merged = {name: job.result() for name, job in dim_jobs.items()}
         rejects = rejects_job.result()
-    if stop_after in written:
+    if stop_after in merged:
         raise _Stopped(stop_after)
-    dims = Warehouse(**written, f_order=current.f_order)
-    facts = fact_rows(staging, dims)
-    written["f_order"] = store.write(
-        version,
-        "f_order",
-        merge_facts(
-            current.f_order,
-            facts,
-            run_ts,
-            restamp,
-            combine,
-            target_empty=not published,
-        ),
+    seen = {name: watched for name, (_, watched) in merged.items()}
+    dims = Warehouse(**{name: rows for name, (rows, _) in merged.items()}, f_order=current.f_order)
+
+    facts = checkpointed(fact_rows(staging, dims))
+    months = [row.month for row in facts.select(month_label("order_created_date").alias("month")).distinct().collect()]
+    before = store.parts(last.version, "f_order") if last else Parts()
+    held = [before.folders[month] for month in months if month in before.folders]
+    required = {"null_id": ["order_id"], "null_created_date": ["order_created_date"]}
+    seen["f_order"] = Written("f_order", "order_id", required, run_ts, before.last_id)
+    rows = merge_facts(
+        store.read_folders(held, FACT), facts, run_ts, restamp, combine, target_empty=not held, last_id=before.last_id
     )
-    wh = Warehouse(**written)
-    bad = violated_checks(warehouse_checks(wh))
+    written, all_facts = write_facts(store, version, rows, months, before, seen["f_order"])
+    wh = dataclasses.replace(dims, f_order=all_facts)
+
+    watched = [s for s in seen.values() if s.table != "f_order" or months]
+    bad = [violation for s in watched for violation in s.violations()]
+    # Rows with earlier stamps were checked by the load that wrote them.
+    new = lambda df: df.where(F.col(STAMP) == stamp_load_time(run_ts))
+    touched = Warehouse(**{d.name: new(dims.dimension(d)) for d in DIMENSIONS}, f_order=new(written))
+    updated = [dim for dim in DIMENSIONS if seen[dim.name].seen.get["updated"]]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        changes = pool.submit(lambda: store.write(version, "changes", changed_by_load(wh, run_ts, updated, written)))
+        bad += violated_checks(repeated_keys(touched).unionByName(unknown_ids(touched.f_order, dims)))
+        changes.result()
     if bad:
         raise LoadRejected(f"warehouse constraints violated: {bad}")
     if stop_after == "f_order":
         raise _Stopped("f_order")
-    seq = store.commit(version, kind="load", run_ts=run_ts, epoch=epoch, stream=stream)
-    return LoadResult(wh, rejects, staging, version, seq)
+    stamps = [stamp, *(s.seen.get["stamp"] for s in watched)]
+    latest = max((s for s in stamps if s is not None), default=None)
+    seq = store.commit(version, kind="load", run_ts=run_ts, mark=latest, epoch=epoch, stream=stream)
+    return LoadResult(read_warehouse(store, version), rejects, staging, version, seq)
+
+
+def replace_facts(
+    store: TableStore, months: list[str], change: Callable[[DataFrame], DataFrame], run_ts: dt.datetime
+) -> None:
+    """Publish the warehouse with ``change`` applied to the facts of some months; all else stays.
+
+    ``change`` must keep each of these months from becoming empty, and stamp what it changes.
+    """
+    last, wh, version = store.latest(), read_warehouse(store), store.new_version()
+    before = store.parts(last.version, "f_order")
+    held = store.read_folders([before.folders[month] for month in months], FACT)
+    seen = Written("f_order", "order_id", {}, run_ts, before.last_id)
+    written, _ = write_facts(store, version, change(held), months, before, seen)
+    for dim in DIMENSIONS:
+        store.write(version, dim.name, wh.dimension(dim))
+    store.write(version, "changes", changed_by_load(wh, run_ts, [], written))
+    store.commit(version, kind="merge", run_ts=run_ts, mark=max(last.mark, seen.seen.get["stamp"]) if months else last.mark)
 
 
 class _Stopped(RuntimeError):

@@ -64,6 +64,11 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 }
 SOURCE_TABLES = list(SOURCE_SCHEMAS)
 
+# What an order was charged; each layout has a table of its own.
+AMOUNT = struct(
+    _field(ORDER, "order_id"), T.StructField("quantity", T.IntegerType()), T.StructField("unit_price", PRICE)
+)
+
 STAMP = "load_dttm"
 
 

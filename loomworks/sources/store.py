@@ -6,6 +6,9 @@ when one row naming that folder is appended to the store's commit log. Readers a
 latest committed version; a run that stops half way leaves an unreferenced folder behind and the
 previous version readable. One writer per store is assumed.
 
+A large table can be kept in parts, such as months. Each part is a folder of its own, and a version lists
+the folders it consists of. A run then writes only the parts it changes and lists the others as they are.
+
 A commit that publishes a micro-batch also names the stream it came from, since every stream numbers
 its batches from 0.
 """
@@ -14,9 +17,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +36,17 @@ COMMITS = T.StructType(
     ]
 )
 
+PARTS = "part string, path string, last_id long"
+PART = "part"
+
+
+@dataclass
+class Parts:
+    """The folders of a table kept in parts, and the largest id that it ever gave to a row."""
+
+    folders: dict[str, str] = field(default_factory=dict)
+    last_id: int = 0
+
 
 class TableStore:
     """A set of tables published together under ``root``."""
@@ -58,16 +73,36 @@ class TableStore:
     def new_version(self) -> str:
         return f"{self.root}/versions/{uuid.uuid4().hex}"
 
-    def write(self, version: str, name: str, df: DataFrame, partition_by=None) -> DataFrame:
+    def write(self, version: str, name: str, df: DataFrame) -> DataFrame:
         """Write one table of an unpublished version and return it as read back from storage."""
         path = f"{version}/{name}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path) if not partition_by else (
-            self.spark.read.parquet(path).select(*df.columns)
-        )
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def write_parts(self, version: str, name: str, df: DataFrame, part: Column, values: list[str]) -> dict[str, str]:
+        """Write rows into a folder for each of the ``values`` that ``part`` takes; returns the folders.
+
+        Rows are dealt so that a part has few files, and a large part several tasks.
+        """
+        path = f"{version}/{name}"
+        df.withColumn(PART, part).hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
+        return {value: f"{path}/{PART}={value}" for value in values}
+
+    def list_parts(self, version: str, name: str, parts: Parts) -> None:
+        """Record the folders that make up a table of an unpublished version."""
+        rows = [(value, path, parts.last_id) for value, path in sorted(parts.folders.items())]
+        self.spark.createDataFrame(rows, PARTS).coalesce(1).write.mode("errorifexists").parquet(f"{version}/{name}_parts")
+
+    def parts(self, version: str, name: str) -> Parts:
+        """The parts of a published table: one short row for each reaches the driver."""
+        rows = self.spark.read.schema(PARTS).parquet(f"{version}/{name}_parts").collect()
+        return Parts({row.part: row.path for row in rows}, max((row.last_id for row in rows), default=0))
+
+    def read_folders(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        """The rows of several folders; none if there are no folders."""
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def commit(
         self,

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomworks.schemas import SOURCE_SCHEMAS
+from loomworks.schemas import AMOUNT, SOURCE_SCHEMAS
 
 
 def scan_table(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame:
@@ -43,3 +45,22 @@ def read_sources(spark: SparkSession, directory: str) -> SourceTables:
         for name, schema in SOURCE_SCHEMAS.items()
     }
     return SourceTables(**frames)
+
+
+#: The table with the amounts of each layout's orders.
+AMOUNT_TABLE = {
+    "wide": "wide_amounts",
+    "catalogue": "catalogue_amounts",
+    "normalised": "norm_amounts",
+    "external": "ext_amounts",
+}
+
+
+def read_amounts(spark: SparkSession, directory: str) -> DataFrame:
+    """``layout, order_id, quantity, unit_price`` of all layouts, as exported (repeats included)."""
+    base = directory.rstrip("/")
+    parts = [
+        scan_table(spark, f"{base}/{name}.parquet", AMOUNT).select(F.lit(layout).alias("layout"), *AMOUNT.fieldNames())
+        for layout, name in AMOUNT_TABLE.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
