@@ -111,7 +111,12 @@ def _filter_of_repeats(texts: DataFrame, min_chars: int) -> bytes:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_chars: int = 20, min_docs: int = 3, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    min_chars: int = 20,
+    min_docs: int = 3,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    counts: bool = True,
 ) -> DataFrame:
     """Drop lines found in ``min_docs`` documents or more, except in the largest ``doc_id``.
 
@@ -119,8 +124,8 @@ def drop_repeated_lines(
     either end and with A-Z as a-z; those of fewer than ``min_chars`` code points always stay.
 
     Returns the columns of ``docs``, with the lines that stay in ``text``, and ``n_lines`` (before)
-    and ``n_dropped``, which replace columns of these names. Null and empty texts have one empty
-    line and stay as they are. Rows that repeat a ``doc_id`` count as one document; rows without
+    and ``n_dropped``, which replace columns of these names; without ``counts``, only the columns of
+    ``docs``. Null and empty texts have one empty line and stay as they are. Rows that repeat a ``doc_id`` count as one document; rows without
     one lose nothing and count for nothing.
     """
     spark = docs.sparkSession
@@ -163,7 +168,8 @@ def drop_repeated_lines(
         .groupBy(F.col("doc").alias("__doc"))
         .agg(F.collect_set("line").alias("__lines"))
     )
-    kept = docs.drop("n_lines", "n_dropped", "__doc", "__lines")
+    added = ["n_lines", "n_dropped"] if counts else []
+    kept = docs.drop(*added, "__doc", "__lines")
     columns = kept.columns
     place = columns.index(text)
 
@@ -173,7 +179,7 @@ def drop_repeated_lines(
             for body, lines in zip(texts, batch.column(len(columns))):
                 body, dropped = body.as_py(), 0
                 n_lines.append((body or "").count("\n") + 1)
-                if lines.is_valid:
+                if lines.is_valid and body is not None:
                     gone = set(lines.as_py())
                     each = body.encode().split(b"\n")
                     # Short lines have no digest in the set: only long ones were suspected.
@@ -183,11 +189,10 @@ def drop_repeated_lines(
                 n_dropped.append(dropped)
             arrays = batch.columns[: len(columns)]
             arrays[place] = pa.array(out, texts.type)
-            yield pa.RecordBatch.from_arrays(
-                [*arrays, pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())], [*columns, "n_lines", "n_dropped"]
-            )
+            more = [pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*arrays, *more[: len(added)]], [*columns, *added])
 
-    schema = kept.withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
+    schema = kept.withColumns({name: F.lit(0).cast("long") for name in added}).schema
     return kept.join(drops, kept[doc_id] == drops["__doc"], "left").select(*(kept[c] for c in columns), "__lines").mapInArrow(
         rewritten, schema
     )

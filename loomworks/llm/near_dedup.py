@@ -39,8 +39,8 @@ MATRIX_COLUMNS = 4096
 ANCHORS = 16
 
 _random = np.random.default_rng(11)
-_FACTORS = (_random.integers(0, 1 << 32, COORDINATES, np.uint32) | np.uint32(1))[:, None]
-_SHIFTS = _random.integers(0, 1 << 32, COORDINATES, np.uint32)[:, None]
+_FACTORS = (_random.integers(0, 1 << 64, COORDINATES, np.uint64) | np.uint64(1))[:, None]
+_SHIFTS = _random.integers(0, 1 << 64, COORDINATES, np.uint64)[:, None]
 
 
 def least_matches(percent: int) -> int:
@@ -76,12 +76,15 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """A token for each coordinate: its number and smallest hash value."""
-    low = np.full(COORDINATES, 0xFFFFFFFF, np.uint32)
-    short = (shingles >> np.uint64(32)).astype(np.uint32)
-    for part in range(0, len(short), 4096):
-        low = np.minimum(low, ((short[part : part + 4096] ^ _SHIFTS) * _FACTORS).min(axis=1))
-    return (np.arange(COORDINATES, dtype=np.int64) << 32) | low
+    """A token for each coordinate: its smallest hash value, mixed with its number.
+
+    Values have 64 bits. The minima of large sets lie close to 0, so with 32 bits unrelated documents
+    would often agree by chance, and a large corpus would become one family.
+    """
+    low = np.full(COORDINATES, 0xFFFFFFFFFFFFFFFF, np.uint64)
+    for part in range(0, len(shingles), 2048):
+        low = np.minimum(low, ((shingles[part : part + 2048] ^ _SHIFTS) * _FACTORS).min(axis=1))
+    return mix(low ^ _SHIFTS[:, 0]).view(np.int64)
 
 
 def _signed(texts: DataFrame, kind: str) -> DataFrame:

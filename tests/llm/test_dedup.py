@@ -2,10 +2,12 @@
 
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loomworks.llm.line_dedup import drop_repeated_lines
-from loomworks.llm.near_dedup import drop_near_duplicates, least_matches, near_duplicates
+from loomworks.llm.near_dedup import drop_near_duplicates, least_matches, near_duplicates, signature
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -42,6 +44,14 @@ def test_line_dedup_of_no_rows_and_repeated_rows(spark):
     assert {r.text for r in drop_repeated_lines(twice).collect()} == {"the very same line in here"}
 
 
+def test_line_dedup_of_a_null_text_that_shares_its_id(spark):
+    line = "this line stands in all of them"
+    rows = [(1, line), (1, None), (2, line), (3, line)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_lines", F.lit(77))
+    got = drop_repeated_lines(docs, counts=False).collect()
+    assert sorted(got, key=str) == sorted([(1, "", 77), (1, None, 77), (2, "", 77), (3, line, 77)], key=str)
+
+
 def groups(docs, percent):
     sets = {}
     for doc, text in docs:
@@ -82,3 +92,9 @@ def test_fewer_matches_are_asked_of_less_similar_sets():
 
 def test_near_dedup_of_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_signatures_of_large_unrelated_sets_never_agree():
+    random = np.random.default_rng(2)
+    tokens = np.concatenate([signature(random.integers(0, 1 << 64, 20_000, np.uint64)) for _ in range(2_000)])
+    assert len(np.unique(tokens)) == len(tokens)
