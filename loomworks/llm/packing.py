@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from loomworks.session import checkpoint_root
 
 # Pieces that one task packs together.
 PART = 100_000
-MAX_EXCHANGES = 3
+DEALT = "__part"
 
 
 def cut_documents(
@@ -108,22 +109,24 @@ def best_fit(lengths: np.ndarray, full: int) -> tuple[np.ndarray, np.ndarray, np
 def _packed(pieces: DataFrame, full: int, attempt: int) -> DataFrame:
     """Best-fit packing of each part; ``spare`` is how many sequences over its bound a part took."""
     parts = max(1, -(-pieces.count() // PART))
-    columns = [name for name in pieces.columns if name not in ("sequence_id", "offset", "room", "spare")]
+    columns = [name for name in pieces.columns if name not in ("sequence_id", "offset", "room", "spare", DEALT)]
 
     def pack(group: pa.Table) -> pa.Table:
         lengths = group["length"].to_numpy()
         sequence, offset, room = best_fit(lengths, full)
         spare = int(sequence.max()) + 1 - fewest_sequences(np.bincount(lengths, minlength=full + 1))
-        first = ((attempt << 24) + group["part"][0].as_py()) << 32
+        first = ((attempt << 24) + group[DEALT][0].as_py()) << 20
         out = group.select(columns)
         for name, values in (("sequence_id", first + sequence), ("offset", offset), ("room", room), ("spare", np.full(len(lengths), spare))):
             out = out.append_column(name, pa.array(values, pa.int64()))
         return out
 
     schema = ", ".join(f"`{n}` {t}" for n, t in pieces.select(columns).dtypes)
-    dealt = pieces.select(*columns, F.pmod(F.xxhash64("doc_id", "piece", F.lit(attempt)), F.lit(parts)).cast("int").alias("part"))
+    # By all columns, so that rows without an id spread too. Maps have no hash.
+    hashed = [f"`{name}`" for name, kind in pieces.select(*columns).dtypes if "map<" not in kind]
+    dealt = pieces.select(*columns, F.pmod(F.xxhash64(*hashed, F.lit(attempt)), F.lit(parts)).cast("int").alias(DEALT))
     return checkpointed(
-        dealt.groupBy("part").applyInArrow(pack, f"{schema}, sequence_id long, offset long, room long, spare long")
+        dealt.groupBy(DEALT).applyInArrow(pack, f"{schema}, sequence_id long, offset long, room long, spare long")
     )
 
 
@@ -135,7 +138,7 @@ def pack_pieces(pieces: DataFrame, full: int = 2048) -> DataFrame:
     """
     checkpoint_root(pieces.sparkSession)
     placed = _packed(pieces, full, 0)
-    for attempt in range(1, MAX_EXCHANGES + 1):
+    for attempt in count(1):
         loose = (F.col("spare") > 0) & (F.col("room") > 0)
         unfilled = placed.where(loose)
         before = unfilled.select("sequence_id").distinct().count()

@@ -83,12 +83,6 @@ def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write ``docs`` as Parquet, one folder ``shard=N`` for each shard."""
-    rows = docs.drop("shard", "slot").join(assigned.select("doc_id", "shard", "slot"), "doc_id")
-    rows.repartition("shard", F.floor(F.col("slot") / 100_000)).write.partitionBy("shard").parquet(path)
-
-
 def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All ``documents`` in 24 shards of nearly equal bytes."""
     return assign_shards(read_table(spark, folder, "documents"), 24).withColumns(

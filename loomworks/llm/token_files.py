@@ -38,6 +38,12 @@ def read_file(content: bytes) -> tuple[np.ndarray, pa.Table]:
     return decompress(content[8:end]), pa.ipc.open_stream(content[end:]).read_all()
 
 
+def _id_type(path: str) -> pa.DataType:
+    """The type of the document ids in a file, whose token ids aren't read."""
+    coded = int.from_bytes(read_part(path, 0, 8), "little")
+    return pa.ipc.open_stream(read_part(path, 8 + coded)).schema.field("doc_id").type
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -88,7 +94,7 @@ def read_token_files(files: DataFrame, with_ids: bool = True) -> DataFrame:
     """
     count = files.count()
     first = files.select("path").first()
-    kind = read_file(read_part(first.path))[1].schema.field("doc_id").type if first else pa.int64()
+    kind = _id_type(first.path) if first else pa.int64()
     from pyspark.sql.pandas.types import from_arrow_type
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,3 +100,16 @@ def test_documents_are_counted_across_blocks(spark, scratch, block):
     for r in sorted(count_tokens(files, 99, block_bytes=block).collect()):
         got.setdefault(r.path[-1], []).append(r.n_tokens)
     assert got == {name: sizes for name, sizes in counts.items() if sizes}
+
+
+def test_packing_of_nameless_pieces_with_a_clashing_column(spark, monkeypatch):
+    monkeypatch.setattr("loomworks.llm.packing.PART", 40)
+    rows = [(None, 0, n % 90 + 1, "clash", {"a": 1}) for n in range(300)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, part string, more map<string,int>")
+    packed = pack_pieces(pieces, 100).collect()
+    assert sorted(r.length for r in packed) == sorted(r[2] for r in rows) and {r.part for r in packed} == {"clash"}
+    filled = {}
+    for row in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert row.offset == filled.get(row.sequence_id, 0)
+        filled[row.sequence_id] = row.offset + row.length
+    assert max(filled.values()) <= 100
