@@ -25,7 +25,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that also stand in others."""
-    return drop_repeated_lines(docs).select(*docs.columns)
+    return drop_repeated_lines(docs, counts=False)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
