@@ -46,17 +46,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("nlabel"))
         step = labels.join(via_edges, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("label")
         )
         parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = checkpointed(step.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
+            "node", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
         ))
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        )
-        labels = jumped
-        if changed.isEmpty():
+        labels = jumped.select("node", "label")
+        if jumped.where("label != old").isEmpty():
             return labels.withColumnRenamed("label", "component")
 
 
