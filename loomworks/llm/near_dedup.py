@@ -137,20 +137,25 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _links(docs: list, sets: list[np.ndarray], percent: int) -> list[tuple]:
-    """A link from each document to the one through which it joined a group of similar ones."""
+    """A link from each document to the smallest id of its group of similar ones.
+
+    Direct links keep the paths short that are followed when the groups of all blocks are joined.
+    """
     shared, sizes = _shared_counts(sets), np.array([len(x) for x in sets], np.float64)
     similar = 100.0 * shared >= percent * (sizes[:, None] + sizes - shared)
     apart = np.ones(len(docs), bool)
     out = []
     for first in range(len(docs)):
-        reached = [first] if apart[first] else []
+        if not apart[first]:
+            continue
         apart[first] = False
-        while reached:
-            at = reached.pop()
+        group = [first]
+        for at in group:
             new = np.flatnonzero(similar[at] & apart)
             apart[new] = False
-            reached += new.tolist()
-            out += [(docs[i], docs[at]) for i in new]
+            group += new.tolist()
+        smallest = min(docs[i] for i in group)
+        out += [(docs[i], smallest) for i in group if docs[i] != smallest]
     return out
 
 
