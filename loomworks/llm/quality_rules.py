@@ -2,12 +2,14 @@
 
 Each language and source has its own centre and covariance of the transformed statistics, estimated
 by minimum covariance determinant: from the three quarters of its documents that lie closest
-together, found by concentration steps. Junk thus can't widen the limits that it is judged by.
+together, found by concentration steps. Junk thus can't widen the limits that it is judged by. The
+estimate over all documents has a part in each, which fades as a group grows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log1p
 from statistics import NormalDist
 
 import numpy as np
@@ -36,12 +38,12 @@ FEATURES = {
 }
 # Share of each group that the estimate rests on.
 SUPPORT = 0.75
-# Smaller groups are judged by the estimate over all documents.
-MIN_GROUP = 200
+# In each group's estimate, the one over all documents counts for this many of its own.
+SHARED_WEIGHT = 100
 # Share of regular documents that the cut-off would reject if they were normally distributed.
 TAIL = 1e-9
-# The determinant shrinks at every step and hardly after the first few.
-CONCENTRATION_STEPS = 4
+# Concentration ends when no group's determinant falls by a larger share.
+LEAST_FALL = 0.01
 
 
 def chi_square_quantile(p: float, freedom: int) -> float:
@@ -61,38 +63,73 @@ def _distance() -> Column:
     return sum((off[i] * off[j] * F.col("inverse")[i * size + j] for i in range(size) for j in range(size)), F.lit(0.0))
 
 
+def _inverse(covariance: np.ndarray) -> tuple[np.ndarray, float]:
+    """Inverse and logarithm of the determinant, after adding the least variances."""
+    full = covariance.reshape(len(FEATURES), -1) + np.diag(np.square(list(FEATURES.values())))
+    return np.linalg.inv(full).ravel(), np.linalg.slogdet(full)[1]
+
+
 def _estimates(rows: DataFrame, scale: float) -> DataFrame:
-    """``group``, ``centre`` and ``inverse`` (of the covariance times ``scale``, row by row)."""
+    """Size, centre and covariance (times ``scale``, row by row) of each ``group``, with its inverse."""
     size = len(FEATURES)
     sums = rows.groupBy("group").agg(
+        F.count("*").alias("n"),
         F.array(*(F.avg(_x(i)) for i in range(size))).alias("centre"),
-        F.array(*(F.covar_pop(_x(i), _x(j)) for i in range(size) for j in range(size))).alias("covariance"),
+        F.array(*(F.covar_pop(_x(i), _x(j)) * scale for i in range(size) for j in range(size))).alias("covariance"),
     )
-    least = np.diag(np.square(list(FEATURES.values())))
 
     def inverted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spread = [np.linalg.inv(np.reshape(c, (size, size)) * scale + least).ravel() for c in batch["covariance"]]
-            yield pd.DataFrame({"group": batch["group"], "centre": batch["centre"], "inverse": spread})
+            found = [_inverse(c) for c in batch["covariance"]]
+            yield batch.assign(inverse=[x for x, _ in found], log_det=[x for _, x in found])
 
-    return sums.mapInPandas(inverted, "group string, centre array<double>, inverse array<double>")
+    return sums.mapInPandas(
+        inverted, "group string, n long, centre array<double>, covariance array<double>, inverse array<double>, log_det double"
+    )
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """Centre and inverse covariance for each ``group`` of the vectors ``x``, one row for each."""
+    """``n, centre, covariance, inverse, log_det`` for each ``group`` of the vectors ``x``, one row for each."""
     size = len(FEATURES)
     start = rows.groupBy("group").agg(*(F.percentile_approx(_x(i), 0.5, 1000).alias(f"m{i}") for i in range(size)))
     # The first distances only rank documents, in units of the least deviations.
     units = [1 / least**2 if i == j else 0.0 for i, least in enumerate(FEATURES.values()) for j in range(size)]
-    model = start.select("group", F.array(*(f"m{i}" for i in range(size))).alias("centre"), F.array(*map(F.lit, units)).alias("inverse"))
+    # Models and limits are tables of their own, so that Spark knows their sizes and needn't bring a large
+    # group into one task.
+    model = checkpointed(
+        start.select(
+            "group",
+            F.array(*(f"m{i}" for i in range(size))).alias("centre"),
+            F.array(*map(F.lit, units)).alias("inverse"),
+            F.lit(float("inf")).alias("log_det"),
+        )
+    )
     # Makes the covariance of the closest share consistent for normal data.
     scale = SUPPORT / _share_within(chi_square_quantile(SUPPORT, size), size + 2)
-    for _ in range(CONCENTRATION_STEPS):
-        far = rows.join(model, "group").select("group", "x", _distance().alias("d"))
-        # Its own table, so that Spark knows its size and needn't bring a large group into one task.
+    while True:
+        far = rows.join(model.select("group", "centre", "inverse"), "group").select("group", "x", _distance().alias("d"))
         limits = checkpointed(far.groupBy("group").agg(F.percentile_approx("d", SUPPORT, 1000).alias("limit")))
-        model = checkpointed(_estimates(far.join(limits, "group").where("d <= limit"), scale))
-    return model
+        closer = checkpointed(_estimates(far.join(limits, "group").where("d <= limit"), scale))
+        before = model.select("group", F.col("log_det").alias("last"))
+        falling = closer.join(before, "group").where(F.col("log_det") < F.col("last") + log1p(-LEAST_FALL))
+        model = closer
+        if falling.isEmpty():
+            return model
+
+
+def _with_shared_part(models: DataFrame) -> DataFrame:
+    """``group, centre, inverse`` of each model, drawn towards that of the group ``all`` by its size."""
+    shared = models.where(F.col("group") == "all").select(F.col("centre").alias("centre0"), F.col("covariance").alias("covariance0"))
+
+    def drawn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = (batch["n"] / (batch["n"] + SHARED_WEIGHT)).to_numpy()
+            mixed = lambda name: [w * a + (1 - w) * b for w, a, b in zip(own, batch[name], batch[f"{name}0"])]
+            inverse = [_inverse(c)[0] for c in mixed("covariance")]
+            yield pd.DataFrame({"group": batch["group"], "centre": mixed("centre"), "inverse": inverse})
+
+    both = models.select("group", "n", "centre", "covariance").join(F.broadcast(shared))  # one row
+    return both.mapInPandas(drawn, "group string, centre array<double>, inverse array<double>")
 
 
 def _share_within(value: float, freedom: int) -> float:
@@ -123,9 +160,8 @@ def judge_documents(
         )
     )
     regular = judged.where(~F.col("base_failed")).select("group", "x")
-    large = regular.groupBy("group").count().where(F.col("count") >= MIN_GROUP).select("group")
     pooled = regular.withColumn("group", F.lit("all"))
-    models = checkpointed(robust_estimates(regular.join(large, "group", "left_semi").unionByName(pooled)))
+    models = checkpointed(_with_shared_part(robust_estimates(regular.unionByName(pooled))))
     overall = models.where(F.col("group") == "all").select(F.col("centre").alias("c0"), F.col("inverse").alias("i0"))
     cut = chi_square_quantile(1 - TAIL, len(FEATURES))
     return (

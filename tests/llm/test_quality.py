@@ -36,6 +36,17 @@ def test_texts_full_of_bars_go_and_a_small_table_stays(spark):
     assert kept == set(range(301))
 
 
+def test_limits_change_smoothly_as_a_group_grows(spark):
+    texts = [prose(60 + i % 50, i) for i in range(400)]
+
+    def distance(small: int) -> float:
+        docs = documents(spark, texts).withColumn("source", F.when(F.col("doc_id") < small, "small").otherwise("large"))
+        return judge_documents(docs).where("doc_id = 0").first().distance
+
+    found = [distance(n) for n in (1, 2, 199, 200)]
+    assert np.isclose(found[0], found[1], rtol=0.1) and np.isclose(found[2], found[3], rtol=0.1)
+
+
 def test_rules_on_no_rows(spark):
     assert judge_documents(documents(spark, [])).collect() == []
 
