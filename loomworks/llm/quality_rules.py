@@ -106,15 +106,18 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     )
     # Makes the covariance of the closest share consistent for normal data.
     scale = SUPPORT / _share_within(chi_square_quantile(SUPPORT, size), size + 2)
+    least = model.select("group", "log_det")
     while True:
         far = rows.join(model.select("group", "centre", "inverse"), "group").select("group", "x", _distance().alias("d"))
         limits = checkpointed(far.groupBy("group").agg(F.percentile_approx("d", SUPPORT, 1000).alias("limit")))
         closer = checkpointed(_estimates(far.join(limits, "group").where("d <= limit"), scale))
-        before = model.select("group", F.col("log_det").alias("last"))
-        falling = closer.join(before, "group").where(F.col("log_det") < F.col("last") + log1p(-LEAST_FALL))
+        # Against the least so far, as limits are approximate and determinants may rise again.
+        now = closer.select("group", F.col("log_det").alias("now"))
+        falls = now.join(least, "group").where(F.col("now") < F.col("log_det") + log1p(-LEAST_FALL))
+        if falls.isEmpty():
+            return closer
         model = closer
-        if falling.isEmpty():
-            return model
+        least = checkpointed(now.join(least, "group").select("group", F.least("now", "log_det").alias("log_det")))
 
 
 def _with_shared_part(models: DataFrame) -> DataFrame:
