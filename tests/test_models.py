@@ -1,11 +1,14 @@
 """Model jobs judged on held-out data against simple baselines."""
 
 import datetime as dt
+from decimal import Decimal
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from loomworks.plans import jobs, models, scenarios as sc
 from loomworks.plans.report import priced_facts
+from loomworks.plans.warehouse import SCHEMAS, Warehouse
 
 
 def auc(pairs):
@@ -47,6 +50,20 @@ def test_propensity_beats_recent_activity_baseline(spark, sf001):
     assert auc(got) >= auc(baseline) - 0.02
 
 
+def test_propensity_scores_in_a_session_that_observed_a_query(spark):
+    spark.range(3).observe(Observation(), F.count("*").alias("n")).collect()
+    days = [(c, dt.date(2023, month, 1 + c)) for c in range(1, 9) for month in ((1, 2, 5) if c % 2 else (1, 2))]
+    rows = {
+        "d_craftsman": [],
+        "d_product": [(1, "Mug", "Blue", "kitchen", Decimal("5.00"), None)],
+        "d_customer": [(c, f"Name {c}", None, None, f"c{c}@example.com", None) for c in range(1, 9)],
+        "f_order": [(i, 1, 1, c, day, None, "created", None) for i, (c, day) in enumerate(days)],
+    }
+    wh = Warehouse(**{n: spark.createDataFrame(r, SCHEMAS[n], verifySchema=False) for n, r in rows.items()})
+    scores = {r.customer_id: r.score for r in models.purchase_propensity(wh).collect()}
+    assert len(scores) == 8 and all(0 <= s <= 1 for s in scores.values())
+
+
 def test_completion_model_beats_the_mean_on_held_out_orders(spark, sf001):
     wh = sc.first_load(spark, sf001).warehouse
     done = models.completion_frame(wh).where(F.col("days").isNotNull())
