@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomworks.functions.text import normal_form
-from loomworks.plans.warehouse import Warehouse, accepted_records, resolve_keys
+from loomworks.plans.warehouse import Warehouse, resolve_keys
 from loomworks.schemas import (
     CRAFTSMEN,
     CUSTOMERS,
     FACT_KEY,
-    FACT_NATURAL_KEY,
     FACT_UPDATE,
     KNOWN_STATUSES,
     PRODUCTS,
@@ -207,8 +206,7 @@ def completion_anomalies(facts: DataFrame, export_date: str = EXPORT_DATE) -> Da
 
 def fact_key_conflicts(records: DataFrame, wh: Warehouse) -> DataFrame:
     """Fact keys reached by records with more than one (completion date, status) pair."""
-    accepted = accepted_records(records)
-    keyed = resolve_keys_full(accepted, wh)
+    keyed = resolve_keys(records, wh)
     return (
         keyed.groupBy(*FACT_KEY)
         .agg(
@@ -220,19 +218,6 @@ def fact_key_conflicts(records: DataFrame, wh: Warehouse) -> DataFrame:
     )
 
 
-def resolve_keys_full(records: DataFrame, wh: Warehouse) -> DataFrame:
-    """Each record (one row per distinct record) with the warehouse ids of its natural keys."""
-    return resolve_keys_with_extra(records.select(*FACT_NATURAL_KEY, *FACT_UPDATE), wh, [])
-
-
-def resolve_keys_with_extra(natural: DataFrame, wh: Warehouse, extra: list[str]) -> DataFrame:
-    craftsmen = wh.d_craftsman.select("craftsman_id", *CRAFTSMEN.key)
-    products = wh.d_product.select("product_id", *PRODUCTS.key)
-    customers = wh.d_customer.select("customer_id", *CUSTOMERS.key)
-    joined = natural.join(products, PRODUCTS.key).join(craftsmen, CRAFTSMEN.key).join(customers, CUSTOMERS.key)
-    return joined.select(*FACT_KEY, *FACT_UPDATE, *extra)
-
-
 def key_text(*cols) -> F.Column:
     """Key columns rendered as text joined by '|': dates ISO, NULL as empty."""
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])

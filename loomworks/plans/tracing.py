@@ -7,9 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomworks.plans.quality import resolve_keys_with_extra
-from loomworks.plans.warehouse import Warehouse, accepted_records
-from loomworks.schemas import DIMENSIONS, FACT_KEY, FACT_NATURAL_KEY, FACT_UPDATE
+from loomworks.plans.warehouse import Warehouse, accepted_records, resolve_keys
+from loomworks.schemas import DIMENSIONS, FACT_KEY, FACT_NATURAL_KEY
 from loomworks.sources.layouts import LAYOUTS, ORDER_TABLE, layout_records
 from loomworks.sources.tables import SourceTables
 
@@ -57,9 +56,8 @@ def order_lineage(src: SourceTables, wh: Warehouse) -> DataFrame:
         [src.table(ORDER_TABLE[layout]).select(F.lit(layout).alias("layout"), "order_id") for layout in LAYOUTS],
     )
     records = tagged_records(src)
-    natural = accepted_records(records).select(*FACT_NATURAL_KEY, *FACT_UPDATE, *order).distinct()
     facts = wh.f_order.select(*FACT_KEY, F.col("order_id").alias("fact_id"))
-    links = resolve_keys_with_extra(natural, wh, order).join(facts, FACT_KEY).select(*order, "fact_id").distinct()
+    links = resolve_keys(records, wh, order).join(facts, FACT_KEY).select(*order, "fact_id").distinct()
     shared = links.groupBy("fact_id").agg((F.count(F.lit(1)) > 1).alias("shared"))
 
     def level(df: DataFrame, reached: int) -> DataFrame:

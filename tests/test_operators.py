@@ -1,4 +1,6 @@
 import datetime as dt
+import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -9,6 +11,8 @@ from loomworks.operators.keys import assign_surrogate_keys
 from loomworks.operators.picks import pick_greatest, top_value
 from loomworks.operators.upsert import RepeatedKeys, update_from, upsert
 from loomworks.plans.analytics import sample_rows
+from loomworks.plans.warehouse import Warehouse, fact_rows
+from loomworks.schemas import RECORD, RECORD_COLUMNS
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 1, 2)
@@ -129,3 +133,30 @@ def test_sample_rows_does_not_depend_on_partitioning(spark):
     b = {r[0] for r in sample_rows(df.repartition(11), 0.05, 17, "order_id").collect()}
     assert a == b
     assert abs(len(a) - 1000) < 4 * (20000 * 0.05 * 0.95) ** 0.5 + 1
+
+
+def test_natural_keys_resolve_without_travelling(spark, capsys):
+    """Names and descriptions take no part in an exchange, and keys split differently stay apart."""
+    day = dt.date(2024, 1, 1)
+    wh = Warehouse(
+        d_craftsman=spark.createDataFrame([(1, "ab", "c"), (2, "a", "bc")], "craftsman_id long, craftsman_name string, craftsman_email string"),
+        d_product=spark.createDataFrame(
+            [(1, "Mug", "Blue", Decimal("5.00")), (2, "Mug", "Blue", Decimal("6.00"))],
+            "product_id long, product_name string, product_description string, product_price decimal(15,2)",
+        ),
+        d_customer=spark.createDataFrame([(7, "Ann", "a@example.com")], "customer_id long, customer_name string, customer_email string"),
+        f_order=None,
+    )
+    record = lambda **values: {**dict.fromkeys(RECORD_COLUMNS), **values}
+    order = {"product_name": "Mug", "product_description": "Blue", "customer_name": "Ann", "customer_email": "a@example.com", "order_created_date": day}
+    rows = [
+        record(**order, craftsman_name="ab", craftsman_email="c", product_price=Decimal("5.00"), order_status="created"),
+        record(**order, craftsman_name="ab", craftsman_email="c", product_price=Decimal("5.00"), order_status="done"),
+        record(**order, craftsman_name="a", craftsman_email="bc", product_price=Decimal("6.00")),
+        record(**order, craftsman_name="a", craftsman_email=None, product_price=Decimal("6.00")),
+    ]
+    facts = fact_rows(spark.createDataFrame(rows, RECORD), wh)
+    assert sorted(map(tuple, facts.collect())) == [(1, 1, 7, day, None, "done"), (2, 2, 7, day, None, None)]
+    facts.explain("formatted")
+    exchanges = [part for part in capsys.readouterr().out.split("\n\n") if re.match(r"\n*\(\d+\) Exchange", part)]
+    assert exchanges and not any("_name" in e or "description" in e for e in exchanges)
