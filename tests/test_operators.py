@@ -12,7 +12,9 @@ from loomworks.operators.picks import pick_greatest, top_value
 from loomworks.operators.upsert import RepeatedKeys, update_from, upsert
 from loomworks.plans.analytics import sample_rows
 from loomworks.plans.warehouse import Warehouse, fact_rows
-from loomworks.schemas import RECORD, RECORD_COLUMNS
+from loomworks.schemas import RECORD, RECORD_COLUMNS, SOURCE_SCHEMAS
+from loomworks.sources.layouts import LAYOUTS, conformed_records, layout_records, union_sources
+from loomworks.sources.tables import SourceTables
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 1, 2)
@@ -160,3 +162,26 @@ def test_natural_keys_resolve_without_travelling(spark, capsys):
     facts.explain("formatted")
     exchanges = [part for part in capsys.readouterr().out.split("\n\n") if re.match(r"\n*\(\d+\) Exchange", part)]
     assert exchanges and not any("_name" in e or "description" in e for e in exchanges)
+
+
+def test_only_records_of_shared_order_ids_are_compared(spark, capsys):
+    """Repeats go, whether they come from the orders, from a side table or from orders without an id."""
+    tables = {name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()}
+
+    def rows(name, *values):
+        schema = SOURCE_SCHEMAS[name]
+        tables[name] = spark.createDataFrame([{**dict.fromkeys(schema.fieldNames()), **v} for v in values], schema)
+
+    rows("wide_orders", *[{"order_id": i, "customer_name": n} for i, n in [(1, "A"), (1, "A"), (1, "B"), (2, "A"), (None, "A"), (None, "A")]])
+    rows("ext_orders", {"order_id": 3, "customer_id": 8}, {"order_id": 1, "customer_id": 9})
+    rows("ext_customers", *[{"customer_id": i, "customer_name": n} for i, n in [(8, "C"), (8, "C"), (8, "D"), (9, "A")]])
+    records = conformed_records(SourceTables(**tables))
+    got = [(r.order_id, r.customer_id, r.customer_name) for r in records.collect()]
+    assert sorted(got, key=str) == sorted(
+        [(1, None, "A"), (1, None, "B"), (2, None, "A"), (None, None, "A"), (3, 8, "C"), (3, 8, "D"), (1, 9, "A")], key=str
+    )
+    records.explain("formatted")
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[-1]
+    whole = union_sources(*[layout_records(SourceTables(**tables), layout) for layout in LAYOUTS])
+    assert records.exceptAll(whole).isEmpty() and whole.exceptAll(records).isEmpty()
+    assert re.match(r"\s*Union", plan)
