@@ -43,3 +43,23 @@ def test_report_reads_only_needed_fact_columns(spark, sf0001):
 def test_global_top_n_is_bounded(spark, sf0001):
     plan = plan_text(jobs.top_craftsmen_by_revenue(spark, sf0001))
     assert "TakeOrderedAndProject" in plan or "Limit" in plan
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """As with tables too large for Spark to broadcast them by itself."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_facts_meet_their_products_without_a_shuffle(spark, sf0001, no_automatic_broadcast):
+    from loomworks.plans import scenarios as sc
+    from loomworks.plans.report import report_rows
+
+    wh = sc.first_load(spark, sf0001).warehouse
+    assert "hashpartitioning(product_id" not in plan_text(report_rows(wh.f_order, wh.d_customer, wh.d_product))
