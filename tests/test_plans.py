@@ -59,7 +59,9 @@ def no_automatic_broadcast(spark):
 
 def test_facts_meet_their_products_without_a_shuffle(spark, sf0001, no_automatic_broadcast):
     from loomworks.plans import scenarios as sc
+    from loomworks.plans.analytics import category_affinity
     from loomworks.plans.report import report_rows
 
     wh = sc.first_load(spark, sf0001).warehouse
-    assert "hashpartitioning(product_id" not in plan_text(report_rows(wh.f_order, wh.d_customer, wh.d_product))
+    for rows in (report_rows(wh.f_order, wh.d_customer, wh.d_product), category_affinity(wh)):
+        assert "hashpartitioning(product_id" not in plan_text(rows)
