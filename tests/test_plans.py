@@ -65,3 +65,25 @@ def test_facts_meet_their_products_without_a_shuffle(spark, sf0001, no_automatic
     wh = sc.first_load(spark, sf0001).warehouse
     for rows in (report_rows(wh.f_order, wh.d_customer, wh.d_product), category_affinity(wh)):
         assert "hashpartitioning(product_id" not in plan_text(rows)
+
+
+def test_a_refresh_leaves_out_held_rows_without_shuffling_the_report(spark, no_automatic_broadcast):
+    from loomworks.plans.report import cast_to_schema, merge_report
+    from loomworks.schemas import QUARANTINE, REPORT
+
+    report, quarantine = spark.createDataFrame([], REPORT), spark.createDataFrame([], QUARANTINE)
+    affected = spark.createDataFrame([], "customer_id long")
+    valid, held = cast_to_schema(report, REPORT), cast_to_schema(quarantine, QUARANTINE)
+    merged, _ = merge_report(report, quarantine, valid, held, affected)
+    joins = [line for line in merged._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftAnti" in line]
+    assert "strategy=broadcast" in joins[0]
+
+
+def test_a_load_lists_its_facts_without_a_shuffle_if_it_updated_no_dimension(spark, sf0001):
+    from loomworks.plans import scenarios as sc
+    from loomworks.plans.warehouse import changed_by_load
+
+    wh = sc.first_load(spark, sf0001).warehouse
+    changed = changed_by_load(wh, sc.FIRST_RUN, [], wh.f_order)
+    assert "Exchange" not in plan_text(changed)
+    assert changed.count() == wh.f_order.count()
