@@ -22,7 +22,21 @@ from loomworks.operators.lineage import checkpointed
 from loomworks.session import workspace
 
 # A file is closed once it has this many ids. All of its blocks are coded side by side.
-FILE_IDS = 1024 * BLOCK
+FILE_IDS = 2048 * BLOCK
+# Bytes of batches that are encoded together, so that words they share are looked up once.
+BATCH_BYTES = 12 << 20
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of several batches at a time."""
+    some: list[pa.RecordBatch] = []
+    for batch in batches:
+        some.append(batch)
+        if sum(x.nbytes for x in some) >= BATCH_BYTES:
+            yield pa.Table.from_batches(some)
+            some = []
+    if some:
+        yield pa.Table.from_batches(some)
 
 
 def _packed_file(ids: np.ndarray, documents: pa.Table) -> bytes:
@@ -70,10 +84,10 @@ def write_token_files(
             names.clear()
             return pa.RecordBatch.from_pydict(row)
 
-        for batch in batches:
-            if batch.num_rows:
-                ids += [x + end for x in encoder(tokenizer).encode_all(batch["text"].to_pylist())]
-                names.append(batch["doc"])
+        for rows in _joined(batches):
+            if rows.num_rows:
+                ids += [x + end for x in encoder(tokenizer).encode_all(rows["text"].to_pylist())]
+                names += rows["doc"].chunks
             if sum(map(len, ids)) >= 4 * FILE_IDS:
                 yield close()
                 number += 1
@@ -103,7 +117,7 @@ def read_token_files(files: DataFrame, with_ids: bool = True) -> DataFrame:
                 ids, table = read_file(read_part(path))
                 sizes = table["n_tokens"].to_numpy()
                 ends = np.cumsum(sizes)
-                raw = memoryview(ids.astype("<u4").tobytes())
+                raw = memoryview(ids.astype("<u4", copy=False).tobytes())
                 own = [raw[4 * (end - size) : 4 * end] for end, size in zip(ends.tolist(), sizes.tolist())]
                 columns = {
                     "doc_id": table["doc_id"].combine_chunks(),

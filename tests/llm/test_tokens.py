@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from loomworks.llm.encoding import Encoder, tokenizer_path
+from loomworks.llm.encoding import LETTERS, MARKS, Encoder, tokenizer_path
 from loomworks.llm.files import write_file
 from loomworks.llm.packing import best_fit, cut_documents, fewest_sequences, pack_pieces, sequences
 from loomworks.llm.token_codec import compress, decompress
@@ -32,6 +32,16 @@ def test_encoding_word_by_word_gives_the_same_ids(name):
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == [plain_ids(name)(text) for text in TEXTS]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_simple_words_with_marks_get_the_same_ids(name):
+    letters = "aZ" + LETTERS[::5]
+    words = [letters[i % 20 : i % 20 + i % 7 + 1] + MARKS[i % 29 : i % 29 + i % 4] for i in range(900)]
+    # Not simple: apostrophes, digits, letters of other scripts, and a letter with its accent behind.
+    texts = [" ".join(["x", *words[i : i + 30], "it's", "a1.", "Σας", "e\u0301a!"]) for i in range(0, 900, 30)]
+    encoder = Encoder(tokenizer_path(name))
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode_all(texts)] == [plain_ids(name)(text) for text in texts]
+
+
 @given(st.lists(st.integers(0, 65535) | st.integers(0, 3), max_size=300))
 @settings(max_examples=40, deadline=None)
 def test_compressed_ids_come_back(ids):
@@ -48,6 +58,22 @@ def test_blocks_are_read_alone_and_damage_is_found():
         compress(np.array([65536]))
 
 
+def test_compressed_ids_take_little_more_than_their_entropy():
+    shares = 1 / np.arange(1, 2001)
+    shares /= shares.sum()
+    ids = np.random.default_rng(1).choice(2000, 200_000, p=shares)
+    content = compress(ids * 20)
+    assert (decompress(content) == ids * 20).all()
+    assert len(content) < 1.1 * len(ids) * -(shares * np.log2(shares)).sum() / 8
+
+
+def test_damage_to_what_all_blocks_share_is_found():
+    content = bytearray(compress(np.arange(1000) % 77))
+    content[60] ^= 1
+    with pytest.raises(ValueError, match="the model is damaged"):
+        decompress(bytes(content))
+
+
 def test_token_files_hold_all_documents_in_order(spark, scratch):
     files = write_token_files(documents(spark, TEXTS).repartition(3), f"{scratch}/tokens", tokenizer_path("word_bpe_49k.json"), 2)
     rows = sorted(read_token_files(files).collect())
