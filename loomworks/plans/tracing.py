@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomworks.plans.warehouse import Warehouse, accepted_records, resolve_keys
 from loomworks.schemas import DIMENSIONS, FACT_KEY, FACT_NATURAL_KEY
-from loomworks.sources.layouts import LAYOUTS, ORDER_TABLE, layout_records
+from loomworks.sources.layouts import LAYOUTS, ORDER_TABLE, layout_records, side_tables
 from loomworks.sources.tables import SourceTables
 
 
 def tagged_records(src: SourceTables) -> DataFrame:
-    """Order records of all layouts with their layout's name; repeats are kept."""
+    """Order records of all layouts with their layout's name; repeats of orders are kept."""
+    src = replace(src, **side_tables(src))
     return reduce(
         DataFrame.unionByName,
         [layout_records(src, layout).withColumn("layout", F.lit(layout)) for layout in LAYOUTS],
@@ -57,14 +59,15 @@ def order_lineage(src: SourceTables, wh: Warehouse) -> DataFrame:
     )
     records = tagged_records(src)
     facts = wh.f_order.select(*FACT_KEY, F.col("order_id").alias("fact_id"))
-    links = resolve_keys(records, wh, order).join(facts, FACT_KEY).select(*order, "fact_id").distinct()
-    shared = links.groupBy("fact_id").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    # The join brings all orders of a fact together, so neither repeats nor shared facts need another shuffle.
+    links = resolve_keys(records, wh, order).join(facts, FACT_KEY).select(*FACT_KEY, *order, "fact_id").distinct()
+    shared = F.count(F.lit(1)).over(Window.partitionBy(*FACT_KEY)) > 1
 
     def level(df: DataFrame, reached: int) -> DataFrame:
         return df.select(*order, F.lit(reached).alias("reached"))
 
     steps = level(orders, 0).unionByName(level(records, 1)).unionByName(
-        links.join(shared, "fact_id").select(*order, F.lit(2).alias("reached"), "fact_id", "shared"),
+        links.select(*order, F.lit(2).alias("reached"), "fact_id", shared.alias("shared")),
         allowMissingColumns=True,
     )
     return steps.groupBy(*order).agg(

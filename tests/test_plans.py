@@ -87,3 +87,30 @@ def test_a_load_lists_its_facts_without_a_shuffle_if_it_updated_no_dimension(spa
     changed = changed_by_load(wh, sc.FIRST_RUN, [], wh.f_order)
     assert "Exchange" not in plan_text(changed)
     assert changed.count() == wh.f_order.count()
+
+
+def test_orders_meet_small_side_tables_without_a_shuffle(spark, sf0001, no_automatic_broadcast):
+    from loomworks.plans.tracing import tagged_records
+    from loomworks.sources.layouts import conformed_records
+    from loomworks.sources.tables import read_sources
+
+    src = read_sources(spark, sf0001)
+    for rows in (conformed_records(src), tagged_records(src)):
+        assert "SortMergeJoin" not in plan_text(rows)
+
+
+def test_large_side_tables_are_shuffled_once_and_give_the_same_records(spark, sf0001, no_automatic_broadcast, monkeypatch):
+    from loomworks.sources import layouts
+    from loomworks.sources.tables import read_sources
+
+    src = read_sources(spark, sf0001)
+    expected = layouts.conformed_records(src)
+    monkeypatch.setattr(layouts, "SMALL_SIDE_ROWS", 0)
+    customers = layouts.side_tables(src)["ext_customers"]
+    assert plan_text(layouts.source_external(src.ext_orders, customers)).count("Exchange hashpartitioning") == 2
+    got = layouts.conformed_records(src)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_tracing_orders_does_not_shuffle_them_by_fact_again(spark, sf0001, no_automatic_broadcast):
+    assert "hashpartitioning(fact_id" not in plan_text(jobs.order_lineage(spark, sf0001))
